@@ -212,3 +212,13 @@ def test_missing_column_fails_its_check(spark):
     res = suites.run_suite(suites.Suite("s", (suites.Check(suites.NOT_NULL, "t", "b"),
                                                suites.Check(suites.COLUMN_EXISTS, "t", "b"))), {"t": df})
     assert [r.success for r in res.collect()] == [False, False]
+
+
+def test_hot_key_split_equals_plain_join(spark):
+    from ordermart.operators import enrich
+    from conftest import assert_same_rows, spark_rows
+    m = build(spark, customers=CUSTOMERS + [CUSTOMERS[0]])
+    plain = enrich.enrich_orders(m.stg_orders, m.stg_customers, m.stg_products, hot_rows=10**9)
+    split = enrich.enrich_orders(m.stg_orders, m.stg_customers, m.stg_products, hot_rows=2)
+    assert_same_rows(spark_rows(split), spark_rows(plain))
+    assert split.count() == 13
