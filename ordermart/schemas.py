@@ -1,7 +1,7 @@
 """Declared schemas of every raw, monitoring and model table.
 
 Inputs are always read with these schemas, never inferred, so a file that
-drifts from the contract fails loudly instead of silently changing types.
+drifts from its declared layout fails loudly instead of silently changing types.
 Timestamps carry no time zone (``timestamp_ntz``), which keeps every result
 independent of the session time zone.
 """
