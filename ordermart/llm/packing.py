@@ -13,12 +13,16 @@ from __future__ import annotations
 import os
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,41 +35,55 @@ END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Pieces packed together in one block.
 BLOCK_PIECES = 8192
-#: How the tokenizer splits a lower-cased text before it merges letters.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: How the tokenizer cuts a lower-cased word before it merges letters.
+PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 #: Words and word parts whose ids a worker remembers.
-REMEMBERED = 250_000, 600_000
+REMEMBERED = 400_000, 700_000
+#: Documents encoded at a time.
+BATCH_DOCUMENTS = 8192
 
 
 class WordEncoder:
     """Ids of texts for a tokenizer that splits at white space and drops it.
 
-    Each word is encoded once and then looked up. Ids are little-endian unsigned
-    32-bit numbers in a row, as they are stored and checksummed.
+    Arrow finds the different words of a batch. They are cut into the parts that the
+    tokenizer encodes one by one; words and parts seen before are looked up. Ids are
+    little-endian unsigned 32-bit numbers in a row.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.words: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
         for known, limit in zip((self.words, self.parts), REMEMBERED):
             if len(known) > limit:
                 known.clear()
+        new = [w for w in words if w not in self.words]
         # Capital sigma is lower-cased by itself, not by its place in the word.
-        lowered = [unicodedata.normalize("NFC", t).replace("Σ", "σ").lower().encode().split() for t in texts]
-        new = {w: PIECE.findall(w.decode()) for w in set().union(*lowered).difference(self.words)}
-        parts = list(set().union(*new.values()).difference(self.parts))
+        lowered = [w.lower() if w.isascii() else unicodedata.normalize("NFC", w).replace("Σ", "σ").lower() for w in new]
+        cut = [(w,) if w.isalpha() else PART.findall(w) for w in lowered]
+        parts = list(set(chain.from_iterable(cut)).difference(self.parts))
         encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        self.parts.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(parts, encoded))
-        self.words.update((w, b"".join([self.parts[p] for p in ps])) for w, ps in new.items())
-        return [b"".join(map(self.words.__getitem__, words)) for words in lowered]
+        self.parts.update((p, array("I", e.ids).tobytes()) for p, e in zip(parts, encoded))
+        self.words.update(zip(new, (b"".join([self.parts[p] for p in ps]) for ps in cut)))
+        return [self.words[w] for w in words]
 
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        ids, order, bounds = self.encode_words(words.dictionary.to_pylist()), words.indices.to_numpy(), split.offsets.to_pylist()
+        return [b"".join([ids[i] for i in order[a:b].tolist()]) for a, b in zip(bounds, bounds[1:])]
 
-ENCODERS: dict[str, WordEncoder] = {}
+
+@cache
+def encoder_of(path: str) -> WordEncoder:
+    """The worker's encoder; its later tasks go on with the words it knows."""
+    return WordEncoder(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
@@ -77,14 +95,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ENCODERS.setdefault(tokenizer, None) or WordEncoder(tokenizer)
-        ENCODERS[tokenizer] = encoder  # a worker's later tasks go on with the words it knows
-        end, wide = np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
+        encoder = encoder_of(tokenizer)
+        end, wide = array("I", [end_id]).tobytes(), 4 * capacity
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
+            for first in range(0, batch.num_rows, BATCH_DOCUMENTS):
+                part = batch.slice(first, BATCH_DOCUMENTS)
                 rows, pieces = [], []
-                for i, ids in enumerate(encoder.encode([t or "" for t in part.column("text").to_pylist()])):
+                for i, ids in enumerate(encoder.encode(pc.fill_null(part.column("text"), ""))):
                     ids += end
                     for start in range(0, len(ids), wide):
                         rows.append(i)
@@ -94,7 +111,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
                     part.column("doc_id").take(pa.array(rows)), pa.array(number, pa.int32()), pa.array(start, pa.int64()),
                     pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([zlib.crc32(x) for x in ids], pa.int64())]
                 if with_ids:
-                    columns.append(pa.array([np.frombuffer(x, "<u4").astype(np.int32) for x in ids], pa.list_(pa.int32())))
+                    columns.append(pa.array([np.frombuffer(x, "<i4") for x in ids], pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     reach_workers(docs.sparkSession)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,9 @@ class SpanEncoder:
         return character[np.r_[0, ends[:-1]]], character[ends - 1]
 
 
-ENCODERS: dict[str, SpanEncoder] = {}
+@cache
+def encoder_of(path: str) -> SpanEncoder:
+    return SpanEncoder(path)
 
 
 def section_starts(text: str, end: str = "\n") -> np.ndarray:
@@ -64,7 +67,7 @@ def section_tokens(docs: DataFrame, ranks: str, end: str = "\n") -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ENCODERS.get(ranks) or ENCODERS.setdefault(ranks, SpanEncoder(ranks))
+        encoder = encoder_of(ranks)
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256)
