@@ -16,6 +16,7 @@ searched in blocks, each block in every tree.
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,8 +31,9 @@ QUERY_EVERY = 20
 SCALE = 64
 TREE_VECTORS = 16_384
 QUERY_BLOCK = 2_048
-PAGE_ENTRIES = 512
-FANOUT = 16
+PAGE_ENTRIES = 1_024
+#: Entries that a page is aimed to have when a larger one is split, and the most parts of a split.
+PAGE_FILL, FANOUT = 512, 64
 #: Distances are compared with this relative allowance for rounding.
 SLACK = 1e-9
 
@@ -68,10 +70,11 @@ def build_pages(ids: np.ndarray, points: np.ndarray) -> list[dict]:
             "page": len(pages), "parent": parent, "parent_distance": up, "center": center, "radius": distances.max(),
             "ids": ids[rows] if leaf else [], "points": points[rows].ravel() if leaf else [], "distances": distances if leaf else []})
         if not leaf:
-            seeds = lifted[draw.choice(rows, FANOUT, replace=False)]
+            parts = min(FANOUT, -(-len(rows) // PAGE_FILL))
+            seeds = lifted[draw.choice(rows, parts, replace=False)]
             nearest = ((lifted[rows][:, None] - seeds[None]) ** 2).sum(axis=2).argmin(axis=1)
             if np.bincount(nearest).max() > len(rows) * 0.9:  # mostly one point: any even split is as good
-                nearest = np.arange(len(rows)) * FANOUT // len(rows)
+                nearest = np.arange(len(rows)) * parts // len(rows)
             waiting += [(rows[nearest == i], len(pages) - 1) for i in np.unique(nearest)]
     return pages
 
@@ -94,32 +97,54 @@ class Tree:
         root = self.centers[0]
         self.most = float((root ** 2).sum())  # every lifted vector has this squared length
 
-    def nearest(self, query: np.ndarray, own_id: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and products of the ``count`` best vectors but ``own_id``; ties go to smaller ids."""
-        lifted = np.append(query, 0.0)
-        base = float(query @ query) + self.most
+    def nearest(self, queries: np.ndarray, own_ids: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and products of the ``count`` best vectors but the own one; ties go to smaller ids.
+
+        Every query opens its pages in its own best order. Queries that open the same
+        page at the same time share the products with its entries.
+        """
+        lifted = np.column_stack([queries, np.zeros(len(queries))])
+        base = (queries ** 2).sum(axis=1) + self.most
         allowance = SLACK * np.sqrt(base) + 1e-9
-        ids, scores, limit = np.empty(0, np.int64), np.empty(0), np.inf
-        first = float(np.linalg.norm(lifted - self.centers[0]))
-        heap = [(max(0.0, first - self.radii[0]), 0, first)]
-        while heap and heap[0][0] <= limit:
-            _, page, distance = heapq.heappop(heap)
-            if page in self.children:
-                below = self.children[page]
-                below = below[np.abs(distance - self.parent_distances[below]) - self.radii[below] <= limit]
-                away = np.linalg.norm(self.centers[below] - lifted, axis=1)
-                for child, d in zip(below.tolist(), away.tolist()):
-                    heapq.heappush(heap, (max(0.0, d - self.radii[child]), child, d))
-                continue
-            possible = np.abs(distance - self.distances[page]) <= limit
-            found = self.ids[page][possible]
-            ids = np.r_[ids, found[found != own_id]]
-            scores = np.r_[scores, (self.points[page][possible] @ query)[found != own_id]]
-            best = np.lexsort((ids, -scores))[:count]
-            ids, scores = ids[best], scores[best]
-            if len(ids) == count:
-                limit = np.sqrt(max(0.0, base - 2 * scores[-1])) + allowance
-        return ids, scores
+        limit = np.full(len(queries), np.inf)  # no vector farther than this is among the best
+        floor = np.full(len(queries), -np.inf)  # nor one with a smaller product
+        best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
+        first = np.linalg.norm(lifted - self.centers[0], axis=1)
+        heaps = [[(max(0.0, d - self.radii[0]), 0, d)] for d in first.tolist()]
+        active = range(len(queries))
+        while active:
+            opened = defaultdict(list)
+            for q in active:
+                if heaps[q] and heaps[q][0][0] <= limit[q]:
+                    _, page, distance = heapq.heappop(heaps[q])
+                    opened[page].append((q, distance))
+            active = [q for asking in opened.values() for q, _ in asking]
+            for page, asking in opened.items():
+                rows, distance = np.array([q for q, _ in asking]), np.array([d for _, d in asking])[:, None]
+                if page in self.children:
+                    below = self.children[page]
+                    near = np.abs(distance - self.parent_distances[below]) - self.radii[below] <= limit[rows][:, None]
+                    below, near = below[near.any(axis=0)], near[:, near.any(axis=0)]
+                    away = np.sqrt(np.maximum(0, base[rows][:, None] - 2 * lifted[rows] @ self.centers[below].T))
+                    for i, j in np.argwhere(near).tolist():
+                        least = max(0.0, away[i, j] - self.radii[below[j]] - allowance[rows[i]])
+                        heapq.heappush(heaps[rows[i]], (least, int(below[j]), away[i, j]))
+                    continue
+                possible = (np.abs(distance - self.distances[page]) <= limit[rows][:, None]).any(axis=0)
+                ids, points = self.ids[page], self.points[page]
+                if possible.mean() < 0.5:  # copying the others out pays only if they are few
+                    ids, points = ids[possible], points[possible]
+                scores = queries[rows] @ points.T
+                wanted = (scores >= floor[rows][:, None]) & (ids != own_ids[rows][:, None])
+                for i in np.flatnonzero(wanted.any(axis=1)):
+                    q, new = rows[i], wanted[i]
+                    all_ids, all_scores = np.r_[best[q][0], ids[new]], np.r_[best[q][1], scores[i, new]]
+                    top = np.lexsort((all_ids, -all_scores))[:count]
+                    best[q] = all_ids[top], all_scores[top]
+                    if len(top) == count:
+                        floor[q] = all_scores[top[-1]]
+                        limit[q] = np.sqrt(max(0.0, base[q] - 2 * floor[q])) + allowance[q]
+        return best
 
 
 def index_vectors(points: DataFrame, trees: int) -> DataFrame:
@@ -153,8 +178,9 @@ def nearest_vectors(points: DataFrame, queries: DataFrame, count: int = NEIGHBOU
         found = []
         if len(pages) and len(asked):
             tree = Tree(pages)
-            for query, point in zip(asked["vec_id"], asked["point"]):
-                ids, scores = tree.nearest(np.asarray(point, dtype=np.float64), query, count)
+            own_ids = asked["vec_id"].to_numpy()
+            nearest = tree.nearest(np.stack(asked["point"].to_list()).astype(np.float64), own_ids, count)
+            for query, (ids, scores) in zip(own_ids, nearest):
                 found.append(pd.DataFrame({"query_id": query, "vec_id": ids, "score": scores.astype(np.int64)}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
 
