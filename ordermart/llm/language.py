@@ -36,7 +36,7 @@ def codewords(classes: int) -> np.ndarray:
     many random codes.
     """
     if classes <= 7:
-        splits = [s for s in product((-1, 1), repeat=classes) if s[0] == 1 and -1 in s] or [(1,) * classes]
+        splits = [s for s in product((-1, 1), repeat=classes) if -1 in s and s[0] == 1] or [(1,) * classes]
         return np.array(splits).T
     draw = np.random.default_rng(1)
     width = int(np.ceil(10 * np.log2(classes)))
@@ -47,6 +47,7 @@ def codewords(classes: int) -> np.ndarray:
 def triples(texts: list[str]):
     """Blocks of (texts' numbers, starts, hashed letter triples, whether each begins at a letter)."""
     for numbers, starts, points in blocks([t.lower() for t in texts], overlap=2):
+        points = np.append(points, np.uint32(32))  # so that even an empty text has a triple, of blanks
         letters = np.where(points < 0x10000, LETTER[np.minimum(points, 0xFFFF)], points)
         mixed = letters[:-2] * np.uint32(2654435761) + letters[1:-1] * np.uint32(2246822519) + letters[2:] * np.uint32(3266489917)
         mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(668265263)
@@ -57,7 +58,7 @@ def frequencies(texts: list[str]) -> np.ndarray:
     """Share of each hashed triple among those of a text that begin at a letter."""
     found = np.zeros((len(texts), DIMENSIONS), dtype=np.float32)
     for numbers, starts, codes, real in triples(texts):
-        owner = np.repeat(numbers, np.diff(np.r_[starts, len(codes) + 2]))[:len(codes)]
+        owner = np.repeat(numbers, np.diff(np.r_[starts, len(codes) + 1]))[:len(codes)]
         np.add.at(found, (owner[real], codes[real]), 1)
     return found / np.maximum(found.sum(axis=1, keepdims=True), 1)
 
@@ -77,7 +78,6 @@ class Decoder:
         sums = np.zeros((len(texts), self.table.shape[1]))
         counts = np.zeros(len(texts))
         for numbers, starts, codes, real in triples(texts):
-            starts = np.minimum(starts, max(0, len(codes) - 1))
             values = self.table[codes] * real[:, None]
             np.add.at(sums, numbers, np.add.reduceat(values, starts, axis=0))
             np.add.at(counts, numbers, np.add.reduceat(real, starts, dtype=np.int64))

@@ -28,8 +28,9 @@ from ordermart.llm.common import class_sample, fold, map_texts, read_table
 SAMPLE_PER_CLASS = 3000
 FOLDS, HELD_OUT_FOLD = 4, 2
 THRESHOLD = 0.3
-#: Decision value at the threshold: above 0, because a text has thousands of chances to look toxic.
-MARGIN = 0.25
+#: Least and largest decision value that makes a document toxic. It is above 0, because a text has
+#: thousands of chances to look toxic; between the two, at most this share of clean ones may reach it.
+MARGINS, CLEAN_SHARE = (0.25, 0.8), 0.002
 LANDMARKS = 256
 TRAINING_ROUNDS = 4
 #: Terms whose value a task remembers.
@@ -50,11 +51,13 @@ def term(word: str) -> str:
 def toxic_terms(toxic: list[set[str]], clean: Counter) -> list[str]:
     """Terms that toxic documents share more often than chance explains.
 
-    Copies of one document, told by their longest term, count once. A term counts if
+    Copies of one document, told by their longest uncommon term, count once. A term counts if
     fewer than one such term would be expected by chance among all terms; where a
     document has none, the term that explains most of such documents joins.
     """
-    toxic = list({max(t, key=lambda w: (len(w), w)): t for t in toxic if t}.values())
+    spread = Counter(t for terms in toxic for t in terms)
+    telling = [[t for t in terms if spread[t] <= max(3, len(toxic) // 10)] for terms in toxic]
+    toxic = list({max(own, key=lambda w: (len(w), w), default=""): terms for own, terms in zip(telling, toxic)}.values())
     found = Counter(t for terms in toxic for t in terms)
     share = len(toxic) / (len(toxic) + clean[""])
     least = max(3, math.ceil(math.log(max(2, len(found))) / -math.log(share)))
@@ -76,7 +79,12 @@ def with_inserted_letters(terms: list[str], draw: np.random.Generator) -> list[s
 
 
 def train(toxic: list[set[str]], clean: list[set[str]]) -> string_kernel.KernelMachine | None:
-    """A machine from the terms of toxic and clean documents; None if toxic ones share nothing."""
+    """A machine from the terms of toxic and clean documents; None if toxic ones share nothing.
+
+    Documents with a term of decision value 0 or more are toxic.
+    """
+    if not toxic or not clean:
+        return None
     counts = Counter(t for terms in clean for t in terms)
     counts[""] = len(clean)
     positive = toxic_terms(toxic, counts)
@@ -87,15 +95,17 @@ def train(toxic: list[set[str]], clean: list[set[str]]) -> string_kernel.KernelM
     positive += [t for t in with_inserted_letters(positive, draw) if t not in counts]
     pool = sorted(counts)
     negative = [t for t, _ in counts.most_common(2000)] + [pool[i] for i in draw.integers(0, len(pool), 4000)]
-    machine = None
+    worst: list[str] = []
     for _ in range(TRAINING_ROUNDS):
-        if machine:
-            worst = np.argsort(-machine.decide(pool), kind="stable")[:3000]
-            negative += [pool[i] for i in worst]
-        negative = list(dict.fromkeys(negative))
-        chosen = [positive[i] for i in draw.permutation(len(positive))[:LANDMARKS // 2]]
+        negative = list(dict.fromkeys(negative + worst))
+        chosen = [positive[i] for i in draw.permutation(len(positive))[:LANDMARKS // 2]] + worst[:LANDMARKS // 4]
         chosen += [negative[i] for i in draw.permutation(len(negative))[:LANDMARKS - len(chosen)]]
-        machine = string_kernel.fit(positive, negative, chosen)
+        machine = string_kernel.fit(positive, negative, list(dict.fromkeys(chosen)))
+        values = machine.decide(pool)
+        worst = [pool[i] for i in np.argsort(-values, kind="stable")[:3000]]
+    value = dict(zip(pool, values.tolist()))
+    reached = np.quantile([max(map(value.__getitem__, terms), default=-1.0) for terms in clean], 1 - CLEAN_SHARE)
+    machine.bias -= float(np.clip(reached + 0.05, *MARGINS))
     return machine
 
 
@@ -112,7 +122,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
 
 
 def score_texts(docs: DataFrame, machine: string_kernel.KernelMachine | None) -> DataFrame:
-    """``(doc_id, score)``: 0 to 1; the decision value ``MARGIN`` gives ``THRESHOLD``. Texts without letters get 0."""
+    """``(doc_id, score)``: 0 to 1; the decision value 0 gives ``THRESHOLD``. Texts without letters get 0."""
     offset = math.log(THRESHOLD / (1 - THRESHOLD))
     known: dict[str, float] = {"": -math.inf}
 
@@ -130,7 +140,7 @@ def score_texts(docs: DataFrame, machine: string_kernel.KernelMachine | None) ->
         if spelled:
             known.update(zip([new[i] for i in spelled], machine.decide([terms[i] for i in spelled]).tolist()))
         worst = np.array([max(map(known.__getitem__, ws)) for ws in found])
-        return [1 / (1 + np.exp(-np.clip(4 * (worst - MARGIN) + offset, -500, 500)))]
+        return [1 / (1 + np.exp(-np.clip(4 * worst + offset, -500, 500)))]
 
     return map_texts(docs, run, "score double")
 
