@@ -10,7 +10,7 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pytest
-from llm_texts import data_dir
+from llm_texts import data_dir, documents, no_documents, odd_documents
 from tokenizers import Tokenizer
 
 from ordermart.llm import mixing, packing, shards, token_counts

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 import xxhash
-from llm_texts import data_dir
+from llm_texts import data_dir, documents, no_documents, odd_documents
 
 from ordermart.llm import components, exact_dedup, simhash
 

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 import pytest
-from llm_texts import sentence
+from llm_texts import documents, no_documents, odd_documents, sentence
 
 from ordermart.llm import language, letters, quality, toxicity, vector_search
 
