@@ -4,14 +4,9 @@ Both joins are left equi-joins on exact keys, so an order never disappears;
 a repeated dimension key multiplies the order, exactly like the SQL model.
 
 Scale: the order table is the big side. Neither join is forced into a
-broadcast: a customer table grows with the business, and the catalog may
-too. Both joins go through :func:`ordermart.operators.joins.skew_aware_left_join`,
-which routes keys holding millions of orders (one reseller account places
-about a tenth of all orders) around the shuffle with a size-checked
-broadcast of just their dimension rows. The rest is an ordinary shuffle
-join, where adaptive execution broadcasts a side only when its measured size
-is under ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and splits
-moderately skewed partitions.
+broadcast: a customer table grows with the business, and the catalog may too.
+Both go through :func:`ordermart.operators.joins.dimension_join`, which deals
+out orders without a key and leaves hot keys to adaptive execution.
 """
 
 from __future__ import annotations
@@ -19,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import DEFAULT_HOT_ROWS, hot_keys, skew_aware_left_join
+from ordermart.operators.joins import dimension_join
 from ordermart.operators.staging import STG_CUSTOMERS_SQL, STG_ORDERS_SQL, STG_PRODUCTS_SQL
 
 
@@ -40,7 +35,7 @@ def revenue(status, amount):
 
 
 def enrich_orders(stg_orders: DataFrame, stg_customers: DataFrame,
-                  stg_products: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                  stg_products: DataFrame) -> DataFrame:
     """Staged orders with customer and product attributes and derived money.
 
     Columns follow the intermediate model: the order's country becomes
@@ -56,13 +51,8 @@ def enrich_orders(stg_orders: DataFrame, stg_customers: DataFrame,
         F.col("country").alias("customer_country"),
     )
     p = stg_products.select("product_id", "product_name", "category", "unit_price")
-    if o.isStreaming:
-        joined = o.join(c, on="customer_id", how="left").join(p, on="product_id", how="left")
-    else:
-        # Key heat is measured on the staged orders, before any join.
-        with_customer = skew_aware_left_join(o, c, "customer_id", hot_rows)
-        joined = skew_aware_left_join(with_customer, p, "product_id", hot_rows,
-                                      hot=hot_keys(o, "product_id", hot_rows))
+    joined = dimension_join(o, c, "customer_id", spread_by="order_id")
+    joined = dimension_join(joined, p, "product_id", spread_by="order_id")
     exp = expected_amount(F.col("quantity"), F.col("unit_price"))
     return joined.select(
         "order_id", "order_date", "order_date_day", "status", "amount",

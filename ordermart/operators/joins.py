@@ -1,22 +1,10 @@
-"""Left equi-joins that stay balanced when a few keys hold much of the data.
+"""Left equi-joins to a dimension that stay balanced when keys are missing or hot.
 
-A sort-merge join sends every row of one key to one task. When a single
-account places a large share of all orders, that task would carry it
-alone. ``skew_aware_left_join`` splits the big side by key heat:
-
-1. A map-side-combined count per key finds the *hot* keys, those with at
-   least ``hot_rows`` rows. There are at most (rows / hot_rows) of them, so
-   the list is small and bounded; it is collected to the driver.
-2. Rows with a hot key join the dimension rows of those keys through a
-   broadcast hash join, but only after counting that slice and checking it
-   is under ``max_broadcast_rows``; the hot rows then stay in whichever
-   tasks read them, spread over the whole cluster, and are never shuffled.
-3. Every other row (NULL keys included) takes the ordinary shuffle join,
-   where adaptive execution may still broadcast a small side or split a
-   moderately skewed partition.
-
-If the hot slice of the dimension is over the bound, the hot rows fall back
-to the shuffle join as well. The result equals a plain left join.
+A shuffle join sends every row of one key to one task. Rows without a key match
+nothing, yet would all meet in one task; they are dealt over ``NULL_SLICES`` slices
+instead. Hot keys (one account may place a tenth of all orders) are left to adaptive
+execution, which splits their partition by its measured size at run time. Planning a
+join therefore reads no data.
 """
 
 from __future__ import annotations
@@ -24,36 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with this many rows is worth routing around the shuffle (about
-# half a gigabyte of order rows).
-DEFAULT_HOT_ROWS = 5_000_000
-# Largest dimension slice broadcast for the hot keys.
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-
-
-def hot_keys(big: DataFrame, key: str, hot_rows: int) -> list:
-    """Keys holding at least ``hot_rows`` rows of ``big`` (NULL excluded)."""
-    rows = (big.where(F.col(key).isNotNull()).groupBy(key).count()
-            .where(F.col("count") >= hot_rows).select(key).collect())
-    return [r[0] for r in rows]
-
+NULL_SLICES = 1024
 
-def skew_aware_left_join(big: DataFrame, small: DataFrame, key: str,
-                         hot_rows: int = DEFAULT_HOT_ROWS,
-                         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                         hot: list | None = None) -> DataFrame:
-    """``big.join(small, key, "left")`` with hot keys split off (see module doc).
 
-    ``hot`` may give keys already found on a cheaper source of ``big``'s rows.
-    """
-    if hot is None:
-        hot = hot_keys(big, key, hot_rows)
-    if not hot:
-        return big.join(small, on=key, how="left")
-    is_hot = F.col(key).isin(hot)
-    small_hot = small.where(is_hot)
-    if small_hot.count() > max_broadcast_rows:
-        return big.join(small, on=key, how="left")
-    hot_part = big.where(is_hot).join(F.broadcast(small_hot), on=key, how="left")
-    cold_part = big.where(F.col(key).isNull() | ~is_hot).join(small.where(~is_hot), on=key, how="left")
-    return hot_part.unionByName(cold_part)
+def dimension_join(big: DataFrame, small: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """``big.join(small, key, "left")``, rows with a NULL key dealt out by ``spread_by``."""
+    # Dimension rows all lie in slice 0, which no NULL key is dealt to.
+    spread = F.when(F.col(key).isNull(), 1 + F.pmod(F.xxhash64(spread_by), F.lit(NULL_SLICES))).otherwise(F.lit(0))
+    left = big.withColumns({"_key": F.coalesce(F.col(key), F.lit("")), "_slice": spread})
+    right = small.where(F.col(key).isNotNull()).withColumnRenamed(key, "_key").withColumn("_slice", F.lit(0).cast("bigint"))
+    return left.join(right, ["_key", "_slice"], "left").drop("_key", "_slice")

@@ -26,6 +26,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.moments import stamp
 from ordermart import schemas
 from ordermart.operators import checks
 from ordermart.plans import quality
@@ -99,8 +100,8 @@ def read_raw_batch(wh: Warehouse) -> RawTables:
 def register_views(m: Models) -> dict[str, DataFrame]:
     """Make the staging and intermediate models queryable by name.
 
-    Temporary views store no data: each query re-reads the current raw
-    files, so a later change of the raw tables shows in the next query.
+    Temporary views store no data. Every raw publication registers them again,
+    so a later change of the raw tables shows in the next query.
     """
     views = {"stg_orders": m.stg_orders, "stg_customers": m.stg_customers,
              "stg_products": m.stg_products, "int_orders_enriched": m.orders_enriched}
@@ -133,7 +134,7 @@ def log_mart_row_counts(wh: Warehouse, marts: Mapping[str, DataFrame],
         r = checks.row_count_check(df, f"marts.{name}", "row_count", 0) \
             .withColumn("_seq", F.lit(i))
         rows = r if rows is None else rows.unionByName(r)
-    rows = rows.withColumn("detected_at", F.lit(now).cast("timestamp_ntz"))
+    rows = rows.withColumn("detected_at", stamp(now))
     return wh.append_log("anomaly_log", rows, ["_seq"]).drop("_seq")
 
 
@@ -222,8 +223,7 @@ def _gated_transform(wh: Warehouse, m: Models, as_of: dt.date,
     marts: dict[str, DataFrame] = {}
     if passed(t):
         marts.update(build_marts(wh, m, ("fct_orders",)))
-        res = quality.marts_results(marts["fct_orders"], m.dim_customers(), m.agg_daily_kpis(),
-                                    as_of).where(F.col("table_name") == "marts.fct_orders").collect()
+        res = quality.marts_results(marts["fct_orders"], None, None, as_of).collect()
         record("marts.fct_orders", res)
     else:
         status["marts.fct_orders"] = (False, None, None)
@@ -232,10 +232,7 @@ def _gated_transform(wh: Warehouse, m: Models, as_of: dt.date,
     if later:
         m2 = models_from_raw(m.raw, fct_orders=marts["fct_orders"])
         marts.update(build_marts(wh, m2, tuple(later)))
-        res = quality.marts_results(marts["fct_orders"],
-                                    marts.get("dim_customers", m2.dim_customers()),
-                                    marts.get("agg_daily_kpis", m2.agg_daily_kpis()),
-                                    as_of).collect()
+        res = quality.marts_results(None, marts.get("dim_customers"), marts.get("agg_daily_kpis"), as_of).collect()
         for n in later:
             record(f"marts.{n}", [r for r in res if r["table_name"] == f"marts.{n}"])
     for n in ("dim_customers", "agg_daily_kpis"):
@@ -258,44 +255,45 @@ def _batch_rows(lines: DataFrame, kind: str, batch_date: dt.date, now: dt.dateti
     return csv_lines.conform(rows.select(*names), now)
 
 
+def publish_raw(wh: Warehouse, tables: Mapping[str, DataFrame], batch_date: dt.date,
+                run_id: str | None = None) -> None:
+    """Replace the raw tables together and point the model views at them."""
+    wh.publish(RAW_LAYER, tables, batch_date=batch_date, run_id=run_id)
+    register_views(models_from_raw(read_raw_batch(wh)))
+
+
 def ingest(wh: Warehouse, lines: DataFrame, run_id: str, now: dt.datetime,
            dag_id: str = INGEST_DAG_ID, stop_after: int | None = None) -> DataFrame:
     """Load every delivery batch in date order; one result row per batch.
 
-    A batch whose publication for this ``run_id`` is already committed (a
-    restart after a stop) is not loaded again; its result is rebuilt from
-    the stored suite results. ``stop_after`` ends the run after that many
+    Each batch takes three steps: publish the tables, store their checks, log the
+    run. A restart with the same ``run_id`` does only the steps that are missing, so
+    it may follow a stop at any point. ``stop_after`` ends the run after that many
     batches, as an interrupted run would.
     """
-    spark = wh.spark
     verdicts = (csv_lines.batch_verdicts(lines).where(F.col("batch_date").isNotNull())
                 .orderBy("batch_date").collect())
-    done = set()
+    published = set()
     if wh.current(RAW_LAYER, "raw_orders") is not None:
-        done = {(r["run_id"], r["batch_date"]) for r in
-                wh.commits().where(F.col("run_id") == run_id).select("run_id", "batch_date").collect()}
+        published = {r["batch_date"] for r in wh.commits().where(F.col("run_id") == run_id).select("batch_date").collect()}
+        register_views(models_from_raw(read_raw_batch(wh)))  # a stopped run may not have come to this
+    # Batches are logged in date order, one row each.
+    logged = wh.read_log("ingest_runs").where((F.col("run_id") == run_id) & (F.col("dag_id") == dag_id)).count()
     results = []
-    for v in verdicts[:stop_after]:
-        d = v["batch_date"]
-        key = f"{run_id}|{d.isoformat()}"
-        counts = (v["orders_lines"], v["customers_lines"], v["products_lines"])
+    for number, v in enumerate(verdicts[:stop_after]):
+        d, ok = v["batch_date"], bool(v["conform_ok"])
         started = dt.datetime.now()
-        if (run_id, d) in done:
-            stored = wh.read_validation(key).collect()
-            results.append((d, "success", *counts, sum(0 if r["success"] else 1 for r in stored)))
-            continue
-        ok = bool(v["conform_ok"])
-        if ok:
-            tables = {f"raw_{k}": _batch_rows(lines, k, d, now) for k in csv_lines.KINDS}
-            wh.publish(RAW_LAYER, tables, batch_date=d, run_id=run_id)
-        suite = quality.ingest_results(read_raw_batch(wh).orders)
-        wh.store_validation(suite, key)
-        failed = sum(0 if r["success"] else 1 for r in wh.read_validation(key).collect())
-        loaded = counts if ok else (0, 0, 0)
-        log_run(wh, dag_id, run_id, "success" if ok else "failed",
-                loaded[0], started, dt.datetime.now())
-        results.append((d, "success" if ok else "failed", *loaded, failed))
-    return spark.createDataFrame(results, schemas.INGEST_BATCH_RESULT)
+        if ok and d not in published:
+            publish_raw(wh, {f"raw_{k}": _batch_rows(lines, k, d, now) for k in csv_lines.KINDS}, d, run_id)
+        if wh.read_validation(run_id, d).isEmpty():
+            wh.store_validation(quality.ingest_results(read_raw_batch(wh).orders), run_id, d)
+        failed = wh.read_validation(run_id, d).where(~F.col("success")).count()
+        loaded = (v["orders_lines"], v["customers_lines"], v["products_lines"]) if ok else (0, 0, 0)
+        status = "success" if ok else "failed"
+        if number >= logged:
+            log_run(wh, dag_id, run_id, status, loaded[0], started, dt.datetime.now())
+        results.append((d, status, *loaded, failed))
+    return wh.spark.createDataFrame(results, schemas.INGEST_BATCH_RESULT)
 
 
 def log_run(wh: Warehouse, dag_id: str, run_id: str, status: str, rows_loaded: int | None,

@@ -46,23 +46,25 @@ def conform_load(spark: SparkSession, source_dir: str,
 
 
 def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw orders written as headerless CSV files, read back as lines."""
+    """Raw orders as lines of headerless CSV, written as text files and returned."""
     from ordermart.session import scratch_folder
     folder = scratch_folder(spark, "csv-export")
     orders = read_source_table(spark, source_dir, "raw_orders")
-    csv_files.write_orders_csv(orders, folder)
-    return csv_files.read_lines(spark, folder)
+    return csv_files.write_orders_csv(orders, folder)
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)
+# The load format's rules, stated for DuckDB on their own.
+_SQL_FIELD = '("(?:[^"]|"")*"|[^,"]*)'
+_SQL_TIMESTAMP = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?"
+_SQL_INTEGER = r"\s*[+-]?\d+\s*"
+
+
 def _kind_sql(kind: str, conform: bool) -> str:
     """DuckDB SQL re-deriving the typed rows of one kind with the same rules."""
-    def esc(s):
-        return s.replace("'", "''")
-
     def parsed(k):
         cols = csv_lines.KIND_COLUMNS[k]
-        pat = esc(csv_lines.line_pattern(len(cols)))
+        pat = ','.join([_SQL_FIELD] * len(cols))
         fields, bads, lens = [], [], []
         limits = csv_lines.RAW_LENGTH_LIMITS[k]
         for i, (name, t) in enumerate(cols, start=1):
@@ -74,14 +76,15 @@ def _kind_sql(kind: str, conform: bool) -> str:
             elif t == "timestamp_ntz":
                 fields.append(f"try_cast({text} as timestamp) as {name}")
                 bads.append(f"({text} is not null and (not regexp_full_match({text}, "
-                            f"'{esc(csv_lines.TIMESTAMP_TEXT[1:-1])}') or try_cast({text} as timestamp) is null))")
+                            f"'{_SQL_TIMESTAMP}') or try_cast({text} as timestamp) is null))")
             elif t == "int":
                 fields.append(f"try_cast(trim({text}) as integer) as {name}")
                 bads.append(f"({text} is not null and (not regexp_full_match({text}, "
-                            f"'{esc(csv_lines.INTEGER_TEXT[1:-1])}') or try_cast(trim({text}) as integer) is null))")
+                            f"'{_SQL_INTEGER}') or try_cast(trim({text}) as integer) is null))")
             else:
                 fields.append(f"try_cast({text} as {t}) as {name}")
-                bads.append(f"({text} is not null and try_cast({text} as {t}) is null)")
+                bads.append(f"({text} is not null and (try_cast({text} as {t}) is null "
+                            f"or try_cast({text} as {t}) <> try_cast({text} as decimal(38,18))))")
             if name in limits:
                 lens.append(f"coalesce(length({text}), 0) > {limits[name]}")
         bad = " or ".join([f"not regexp_full_match(line, '{pat}')"] + bads)

@@ -16,14 +16,14 @@ from ordermart.operators import checks, suites
 from ordermart.operators.marts import AGG_DAILY_KPIS_SQL, DIM_CUSTOMERS_SQL, FCT_ORDERS_SQL
 from ordermart.operators.staging import STG_CUSTOMERS_SQL, STG_ORDERS_SQL, STG_PRODUCTS_SQL
 from ordermart.plans.models import Models, build_models
-from ordermart.sources.tables import read_source_table
+from ordermart.sources.tables import read_present_columns, read_source_table
 
 # The day the nightly transform checks recent revenue against.
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
 
 
 def _orders(spark, source_dir):
-    return read_source_table(spark, source_dir, "raw_orders")
+    return read_present_columns(spark, source_dir, "raw_orders")
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,10 +116,13 @@ def staging_results(m: Models) -> DataFrame:
         "staging.stg_products": m.stg_products})
 
 
-def marts_results(fct: DataFrame, dim: DataFrame, kpis: DataFrame,
+def marts_results(fct: DataFrame | None, dim: DataFrame | None, kpis: DataFrame | None,
                   as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return suites.run_suite(suites.marts_suite(as_of), {
-        "marts.fct_orders": fct, "marts.dim_customers": dim, "marts.agg_daily_kpis": kpis})
+    """The mart checks of the given marts; those of a mart that is None are left out."""
+    tables = {"marts.fct_orders": fct, "marts.dim_customers": dim, "marts.agg_daily_kpis": kpis}
+    tables = {name: df for name, df in tables.items() if df is not None}
+    suite = suites.marts_suite(as_of)
+    return suites.run_suite(suites.Suite(suite.name, tuple(c for c in suite.checks if c.table in tables)), tables)
 
 
 def suite_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import checks
+from ordermart.functions.moments import stamp
+from ordermart.operators import checks, marts
 from ordermart.plans import jobs, quality
 from ordermart.plans.models import models_from_raw
 from ordermart.sources import csv_lines
@@ -53,8 +54,31 @@ def model_views(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the three marts in full; row count of each stored mart."""
     wh = jobs.warehouse_from_source(spark, source_dir, "marts", logs=())
-    marts = jobs.build_marts(wh, models_from_raw(jobs.read_raw_batch(wh)))
-    return _counts(spark, marts, "mart_name")
+    stored = jobs.build_marts(wh, models_from_raw(jobs.read_raw_batch(wh)))
+    return _counts(spark, stored, "mart_name")
+
+
+def _stored_mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    wh = jobs.warehouse_from_source(spark, source_dir, name, logs=())
+    m = models_from_raw(jobs.read_raw_batch(wh))
+    mart = {"fct_orders": lambda: m.fct_orders, "dim_customers": m.dim_customers, "agg_daily_kpis": m.agg_daily_kpis}[name]()
+    wh.publish(MART_LAYER, {name: mart})
+    return wh.read(MART_LAYER, name)
+
+
+def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order fact mart, stored and read back."""
+    return _stored_mart(spark, source_dir, "fct_orders")
+
+
+def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension with value segments, stored and read back."""
+    return _stored_mart(spark, source_dir, "dim_customers")
+
+
+def agg_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily KPI mart, stored and read back newest first."""
+    return marts.newest_first(_stored_mart(spark, source_dir, "agg_daily_kpis"))
 
 
 def _stored_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,7 +117,7 @@ def anomaly_log_append(spark: SparkSession, source_dir: str,
     wh = jobs.warehouse_from_source(spark, source_dir, "anomaly-append")
     fct = models_from_raw(jobs.read_raw_batch(wh)).fct_orders
     row = checks.row_count_check(fct, "marts.fct_orders", "row_count", 0) \
-        .withColumn("detected_at", F.lit(now).cast("timestamp_ntz"))
+        .withColumn("detected_at", stamp(now))
     wh.append_log("anomaly_log", row, ["table_name"])
     return wh.read_log("anomaly_log")
 
@@ -126,8 +150,8 @@ def mart_row_count_log(spark: SparkSession, source_dir: str,
                        now: dt.datetime = jobs.NIGHTLY_TRANSFORM_TIME) -> DataFrame:
     """Build the marts and log a row-count check for each; the new log rows."""
     wh = jobs.warehouse_from_source(spark, source_dir, "mart-log")
-    marts = jobs.build_marts(wh, models_from_raw(jobs.read_raw_batch(wh)))
-    return jobs.log_mart_row_counts(wh, marts, now)
+    stored = jobs.build_marts(wh, models_from_raw(jobs.read_raw_batch(wh)))
+    return jobs.log_mart_row_counts(wh, stored, now)
 
 
 def full_refresh(spark: SparkSession, source_dir: str,
@@ -141,7 +165,7 @@ def full_refresh(spark: SparkSession, source_dir: str,
         return spark.createDataFrame([], "table_name string, batch_date date, row_count long")
     d = good[0]["batch_date"]
     tables = {f"raw_{k}": jobs._batch_rows(lines, k, d, now) for k in csv_lines.KINDS}
-    wh.publish(RAW_LAYER, tables, batch_date=d)
+    jobs.publish_raw(wh, tables, d)
     frames = {name: wh.read(RAW_LAYER, name) for name in tables}
     return _counts(spark, frames, "table_name").select(
         "table_name", F.lit(d).alias("batch_date"), "row_count")

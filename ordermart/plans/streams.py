@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.session import scratch_folder
-from ordermart.sources.tables import read_source_table
+from ordermart.sources.tables import read_source_table, table_path
 from ordermart.streaming import daily_kpis
 
 
@@ -16,7 +16,7 @@ def streaming_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     returns the mart it keeps.
     """
     state_root = scratch_folder(spark, "stream-kpis")
-    orders = daily_kpis.orders_stream_from_folder(spark, source_dir, file_glob="raw_orders.parquet")
+    orders = daily_kpis.orders_stream_from_folder(spark, table_path(source_dir, "raw_orders"))
     query = daily_kpis.start(orders, read_source_table(spark, source_dir, "raw_customers"),
                              read_source_table(spark, source_dir, "raw_products"), state_root)
     query.awaitTermination()

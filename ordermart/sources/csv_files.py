@@ -1,41 +1,35 @@
-"""CSV files in the load format: headerless, NULL as an empty field.
+"""CSV lines in the load format: headerless, NULL as an empty field.
 
-Spark's CSV writer is configured to match the loader: inner quotes doubled,
-the empty string written as ``""``, no trimming of leading or trailing
-white space, and timestamps with microseconds.
+Inner quotes are doubled, the empty string is ``""``, white space stays, and
+timestamps have microseconds. A value with a comma, quote or line break is
+quoted, so one row is one record even where it spans several lines of a file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER_CSV_COLUMNS = ["order_id", "customer_id", "order_date", "status", "amount",
                      "product_id", "quantity", "country"]
 
-CSV_WRITE_OPTIONS = {
-    "header": "false",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "lineSep": "\n",
-}
 
+def csv_field(value: Column, type_name: str) -> Column:
+    """One field of a line."""
+    text = value.cast("string")
+    if type_name == "timestamp_ntz":  # the cast leaves out trailing zeros
+        text = F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when((text == "") | text.rlike('[,"\\n\\r]'), quoted).otherwise(text)
 
-def write_csv(df: DataFrame, folder: str) -> None:
-    """Write ``df`` as headerless CSV files in the load format."""
-    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(folder)
 
+def csv_lines(df: DataFrame) -> DataFrame:
+    """``line`` for every row of ``df``, with all its columns in order."""
+    return df.select(F.concat_ws(",", *(csv_field(F.col(name), kind) for name, kind in df.dtypes)).alias("line"))
 
-def write_orders_csv(orders: DataFrame, folder: str) -> None:
-    """Write raw orders in load order of columns, without loaded_at."""
-    write_csv(orders.select(*ORDER_CSV_COLUMNS), folder)
 
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every CSV file of a folder, one row per line."""
-    return spark.read.text(folder).select(F.col("value").alias("line"))
+def write_orders_csv(orders: DataFrame, folder: str) -> DataFrame:
+    """Write raw orders, without loaded_at, as text files; returns the lines."""
+    lines = csv_lines(orders.select(*ORDER_CSV_COLUMNS))
+    lines.write.mode("errorifexists").text(folder)
+    return lines

@@ -5,9 +5,9 @@ Each delivery file is named ``<kind>/<delivery date>/<file>`` where kind is
 form one *batch*, and a batch loads all-or-nothing: one bad line of any kind
 rejects the whole batch.
 
-Parsing is JVM-side: one anchored regular expression per kind both checks
-the field count and quoting and captures every field, so no Python runs per
-line. An empty unquoted field is NULL, ``""`` is the empty string, doubled
+Parsing is JVM-side: one regular expression cuts a line into its fields, which
+are well formed exactly if they make up the whole line again, so no Python runs
+per line. An empty unquoted field is NULL, ``""`` is the empty string, doubled
 quotes inside a quoted field become one, and spaces are kept.
 
 The batch verdict is a tiny aggregation (one row per delivery date), joined
@@ -21,11 +21,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.moments import stamp
 from ordermart.schemas import RAW_LENGTH_LIMITS
 
 # A field is either quoted (inner quotes doubled) or an unquoted run without
-# commas or quotes.
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
+# commas or quotes. Possessive repeats keep the matcher from backtracking, whose
+# stack a long field would exhaust.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 
@@ -43,10 +45,6 @@ KIND_COLUMNS: dict[str, list[tuple[str, str]]] = {
 KINDS = tuple(KIND_COLUMNS)
 
 
-def line_pattern(n_fields: int) -> str:
-    return "^" + ",".join([_FIELD] * n_fields) + "$"
-
-
 def kind_of(file_name: Column) -> Column:
     return F.split(file_name, "/").getItem(0)
 
@@ -55,21 +53,16 @@ def batch_date_of(file_name: Column) -> Column:
     return F.try_to_date(F.split(file_name, "/").getItem(1), "yyyy-MM-dd")
 
 
-def parse_fields(line: Column, kind: str) -> tuple[Column, list[Column]]:
-    """``(well_formed, [field text ...])`` of a line of the given kind."""
-    cols = KIND_COLUMNS[kind]
-    pattern = line_pattern(len(cols))
-    ok = line.rlike(pattern)
-    texts = []
-    for i in range(1, len(cols) + 1):
-        raw = F.regexp_extract(line, pattern, i)
-        body = F.regexp_replace(F.regexp_replace(raw, '^"|"$', ""), '""', '"')
-        text = (F.when(~ok, F.lit(None).cast("string"))
-                .when(raw == "", F.lit(None).cast("string"))
-                .when(raw.startswith('"'), body)
-                .otherwise(raw))
-        texts.append(text)
-    return ok, texts
+def parse_fields(line: Column) -> tuple[Column, Column]:
+    """``(fields, complete)``: the raw field texts and whether they make up the line."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
+    return fields, F.array_join(fields, ",") == line
+
+
+def field_value(raw: Column) -> Column:
+    """The text of a raw field: NULL if empty, without its quotes if quoted."""
+    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.startswith('"'), inner).when(raw != "", raw)
 
 
 def _typed(text: Column, type_name: str) -> tuple[Column, Column]:
@@ -86,11 +79,34 @@ def _typed(text: Column, type_name: str) -> tuple[Column, Column]:
         return F.when(~bad, v), bad
     if type_name.startswith("decimal"):
         v = text.try_cast(type_name)
-        bad = text.isNotNull() & v.isNull()
+        # A third decimal place does not fit: it is an error, not to be rounded away.
+        bad = text.isNotNull() & (v.isNull() | (v != text.try_cast("decimal(38,18)")))
         return v, bad
     raise ValueError(type_name)
 
 
+def _cut(lines: DataFrame) -> DataFrame:
+    fields, complete = parse_fields(F.col("line"))
+    return lines.select(
+        batch_date_of(F.col("file_name")).alias("batch_date"), kind_of(F.col("file_name")).alias("kind"),
+        "file_name", "line_no", fields.alias("fields"), complete.alias("complete"))
+
+
+def _judge(kind: str) -> tuple[list[Column], Column, Column]:
+    """``(typed values, bad_parse, bad_length)`` of a cut line of the given kind."""
+    columns, limits = KIND_COLUMNS[kind], RAW_LENGTH_LIMITS[kind]
+    bad_parse = ~F.col("complete") | (F.size("fields") != len(columns))
+    values, bad_length = [], F.lit(False)
+    for i, (name, type_name) in enumerate(columns):
+        text = F.when(F.col("complete"), field_value(F.get("fields", F.lit(i))))
+        value, bad = _typed(text, type_name)
+        values.append(value.alias(name))
+        bad_parse = bad_parse | bad
+        if name in limits:
+            bad_length = bad_length | (F.coalesce(F.length(text), F.lit(0)) > limits[name])
+    return values, bad_parse, bad_length
+
+
 def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
     """Typed rows of every line of one kind, with per-line verdicts.
 
@@ -98,20 +114,9 @@ def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
     ``bad_parse`` (wrong field count, bad quoting or a value that does not
     parse) and ``bad_length`` (a text longer than the raw table allows).
     """
-    line = F.col("line")
-    ok, texts = parse_fields(line, kind)
-    values, bad_parse, bad_length = [], ~ok, F.lit(False)
-    limits = RAW_LENGTH_LIMITS[kind]
-    for (name, type_name), text in zip(KIND_COLUMNS[kind], texts):
-        value, bad = _typed(text, type_name)
-        values.append(value.alias(name))
-        bad_parse = bad_parse | bad
-        if name in limits:
-            bad_length = bad_length | (F.coalesce(F.length(text), F.lit(0)) > limits[name])
-    return (lines.where(kind_of(F.col("file_name")) == kind)
-            .select(batch_date_of(F.col("file_name")).alias("batch_date"),
-                    "file_name", "line_no", *values,
-                    bad_parse.alias("bad_parse"), bad_length.alias("bad_length")))
+    values, bad_parse, bad_length = _judge(kind)
+    return _cut(lines.where(kind_of(F.col("file_name")) == kind)).select(
+        "batch_date", "file_name", "line_no", *values, bad_parse.alias("bad_parse"), bad_length.alias("bad_length"))
 
 
 def batch_verdicts(lines: DataFrame) -> DataFrame:
@@ -119,24 +124,17 @@ def batch_verdicts(lines: DataFrame) -> DataFrame:
 
     Columns: batch_date, orders_lines, customers_lines, products_lines,
     parse_ok (every line parses), conform_ok (also within length limits).
+    All kinds are judged in one scan.
     """
-    per_kind = None
+    bad_parse = bad = F.lit(False)
     for kind in KINDS:
-        p = parse_kind(lines, kind).groupBy("batch_date").agg(
-            F.count(F.lit(1)).alias(f"{kind}_lines"),
-            F.max(F.col("bad_parse").cast("int")).alias(f"{kind}_bad_parse"),
-            F.max((F.col("bad_parse") | F.col("bad_length")).cast("int")).alias(f"{kind}_bad"),
-        )
-        per_kind = p if per_kind is None else per_kind.join(p, "batch_date", "full_outer")
-    zero = F.lit(0)
-    parse_bad = F.greatest(*[F.coalesce(F.col(f"{k}_bad_parse"), zero) for k in KINDS])
-    any_bad = F.greatest(*[F.coalesce(F.col(f"{k}_bad"), zero) for k in KINDS])
-    return per_kind.select(
-        "batch_date",
-        *[F.coalesce(F.col(f"{k}_lines"), zero).cast("long").alias(f"{k}_lines") for k in KINDS],
-        (parse_bad == 0).alias("parse_ok"),
-        (any_bad == 0).alias("conform_ok"),
-    )
+        _, parse, length = _judge(kind)
+        is_kind = F.col("kind") == kind
+        bad_parse, bad = bad_parse | (is_kind & parse), bad | (is_kind & (parse | length))
+    judged = _cut(lines).where(F.col("kind").isin(*KINDS)).select("batch_date", "kind", bad_parse.alias("bad_parse"), bad.alias("bad"))
+    return judged.groupBy("batch_date").agg(
+        *[F.count_if(F.col("kind") == k).alias(f"{k}_lines") for k in KINDS],
+        (~F.max("bad_parse")).alias("parse_ok"), (~F.max("bad")).alias("conform_ok"))
 
 
 def load_kind(lines: DataFrame, kind: str, conform: bool = False) -> DataFrame:
@@ -153,4 +151,4 @@ def load_kind(lines: DataFrame, kind: str, conform: bool = False) -> DataFrame:
 
 def conform(rows: DataFrame, now: dt.datetime) -> DataFrame:
     """Add the load timestamp, one value for the whole load."""
-    return rows.withColumn("loaded_at", F.lit(now).cast("timestamp_ntz"))
+    return rows.withColumn("loaded_at", stamp(now))

@@ -15,6 +15,8 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.moments import stamp
+
 # Countries and categories of generated rows.
 COUNTRIES = ["DE", "AT", "CH", "FR", "NL", "PL", "ES", "IT"]
 CATEGORIES = ["Electronics", "Clothing", "Home & Garden", "Sports", "Books", "Toys"]
@@ -49,7 +51,7 @@ def _word(seed: int, field: str, idx: Column) -> Column:
 
 
 def _days_before(as_of: dt.datetime, days: Column) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(days=days.cast("int"))
+    return stamp(as_of) - F.make_dt_interval(days=days.cast("int"))
 
 
 def _ids(spark: SparkSession, n: int) -> DataFrame:

@@ -34,6 +34,16 @@ def read_source_table(spark: SparkSession, source_dir: str, name: str) -> DataFr
     return spark.read.schema(schema).parquet(table_path(source_dir, name))
 
 
+def read_present_columns(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The table without the declared columns that its files lack.
+
+    A declared schema alone would show a missing column as NULLs.
+    """
+    stored = spark.read.parquet(table_path(source_dir, name)).columns
+    table = read_source_table(spark, source_dir, name)
+    return table.select(*[c for c in table.columns if c in stored])
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The three raw inputs of the models."""

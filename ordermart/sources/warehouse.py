@@ -6,7 +6,7 @@ Layout under one root folder (any Hadoop-compatible file system)::
     <root>/_commits/                     append-only publication records
     <root>/monitoring/anomaly_log/       append-only check log
     <root>/monitoring/ingest_runs/       append-only run log
-    <root>/monitoring/validation_history/run_id=<id>/  suite results per run
+    <root>/monitoring/validation_history/run_id=<id>/batch_date=<day>/  suite results
 
 **Atomic publication.** Parquet has no transactions, so a set of tables is
 written in full to new version folders first and only then made visible by
@@ -166,19 +166,28 @@ class Warehouse:
     def history_folder(self) -> str:
         return f"{self.root}/monitoring/validation_history"
 
-    def store_validation(self, results: DataFrame, run_id: str) -> None:
-        """Store suite results under ``run_id``, replacing only that run."""
-        (results.withColumn("run_id", F.lit(run_id))
+    def store_validation(self, results: DataFrame, run_id: str, batch_date: dt.date | None = None) -> None:
+        """Store suite results of one batch under ``run_id``, replacing only those."""
+        (results.withColumns({"run_id": F.lit(run_id), "batch_date": F.lit(batch_date).cast("date")})
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(self.history_folder()))
+         .partitionBy("run_id", "batch_date").parquet(self.history_folder()))
 
-    def read_validation(self, run_id: str | None = None) -> DataFrame:
-        schema = T.StructType([T.StructField("run_id", T.StringType())]
-                              + list(schemas.SUITE_RESULT.fields))
-        df = self.spark.read.schema(schema).parquet(self.history_folder())
+    def read_validation(self, run_id: str | None = None, batch_date: dt.date | None = None) -> DataFrame:
+        """Stored suite results, of all runs or one, and of all batches or one."""
+        names = ["run_id", *schemas.SUITE_RESULT.fieldNames()]
+        schema = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("batch_date", T.DateType()),
+                               *schemas.SUITE_RESULT.fields])
+        try:
+            df = self.spark.read.schema(schema).parquet(self.history_folder())
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            df = self.spark.createDataFrame([], schema)
         if run_id is not None:
             df = df.where(F.col("run_id") == run_id)
-        return df.select(*schema.fieldNames())
+        if batch_date is not None:
+            df = df.where(F.col("batch_date") == F.lit(batch_date))
+        return df.select(*names)
 
 
 def _declared_schema(layer: str, name: str) -> T.StructType | None:
@@ -198,14 +207,14 @@ def write_fact(fct: DataFrame, path: str) -> None:
 
     * One directory per order day, so a day lookup lists and reads only
       that directory (the NULL day gets its own directory).
-    * Rows are range-partitioned on (day, status, customer) and sorted the
+    * Rows are range-partitioned on (day, status, customer, order) and sorted the
       same way inside each file, so Parquet row-group statistics skip
       other statuses and customers; a busy day spreads over several files
       instead of landing in one task.
     * A Parquet bloom filter on customer_id lets a customer lookup skip row
       groups whose min/max range happens to span the id.
     """
-    keys = ["order_date_day", "status", "customer_id"]
+    keys = ["order_date_day", "status", "customer_id", "order_id"]
     (fct.repartitionByRange(*keys)
      .sortWithinPartitions(*keys)
      .write.mode("errorifexists")

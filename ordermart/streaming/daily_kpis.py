@@ -56,6 +56,14 @@ PAIRS_SCHEMA = "customer_id string, date date, batch_id long"
 
 def merge_batch(fct_batch: DataFrame, batch_id: int, state_root: str) -> None:
     """Fold one micro-batch of fact rows into the state tables (idempotent)."""
+    fct_batch = fct_batch.persist()  # else each step below would join the batch again
+    try:
+        _merge_batch(fct_batch, batch_id, state_root)
+    finally:
+        fct_batch.unpersist()
+
+
+def _merge_batch(fct_batch: DataFrame, batch_id: int, state_root: str) -> None:
     spark = fct_batch.sparkSession
     partials = marts.daily_partials(fct_batch)
     days = [r["date"] for r in partials.select("date").collect()]

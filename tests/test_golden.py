@@ -214,11 +214,10 @@ def test_missing_column_fails_its_check(spark):
     assert [r.success for r in res.collect()] == [False, False]
 
 
-def test_hot_key_split_equals_plain_join(spark):
-    from ordermart.operators import enrich
-    from conftest import assert_same_rows, spark_rows
-    m = build(spark, customers=CUSTOMERS + [CUSTOMERS[0]])
-    plain = enrich.enrich_orders(m.stg_orders, m.stg_customers, m.stg_products, hot_rows=10**9)
-    split = enrich.enrich_orders(m.stg_orders, m.stg_customers, m.stg_products, hot_rows=2)
-    assert_same_rows(spark_rows(split), spark_rows(plain))
-    assert split.count() == 13
+def test_orders_without_a_key_are_dealt_out_and_match_nothing(spark):
+    from ordermart.operators.joins import dimension_join
+    big = spark.createDataFrame([(i, None if i % 2 else "a") for i in range(200)], "n int, k string")
+    small = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("", 4)], "k string, v int")
+    joined = dimension_join(big, small, "k", spread_by="n")
+    assert joined.columns == ["n", "k", "v"]
+    assert sorted((r.k or "", r.v or 0) for r in joined.collect()) == [("", 0)] * 100 + [("a", 1)] * 100 + [("a", 2)] * 100

@@ -30,3 +30,12 @@ def test_suite_scans_each_table_once_per_piece(spark):
     p = plan_of(quality.suite_ingest(spark, data_dir("sf0.01")))
     # One scan for the row-level checks, one for the order_id frequencies.
     assert p.count("FileScan parquet") == 2
+
+
+def test_building_models_starts_no_job(spark):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("model-building", "plans only")
+    m = models.build_models(spark, data_dir("sf0.001"))
+    m.orders_enriched, m.dim_customers(), m.agg_daily_kpis()
+    assert not tracker.getJobIdsForGroup("model-building")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
