@@ -16,7 +16,8 @@ def streaming_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     returns the mart it keeps.
     """
     state_root = scratch_folder(spark, "stream-kpis")
-    orders = daily_kpis.orders_stream_from_folder(spark, table_path(source_dir, "raw_orders"))
+    # A stream takes a plain path for a folder; a pattern also finds a table stored as one file.
+    orders = daily_kpis.orders_stream_from_folder(spark, table_path(source_dir, "raw_orders").removesuffix("t") + "[t]")
     query = daily_kpis.start(orders, read_source_table(spark, source_dir, "raw_customers"),
                              read_source_table(spark, source_dir, "raw_products"), state_root)
     query.awaitTermination()

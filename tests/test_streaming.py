@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, spark_rows
 from ordermart import schemas
-from ordermart.plans import models
+from ordermart.plans import models, streams
 from ordermart.sources.tables import read_source_table
 from ordermart.streaming import daily_kpis
 
@@ -38,3 +39,13 @@ def test_stream_in_load_order_with_restart(spark, tmp_root):
     run("*.parquet")
     got = spark_rows(daily_kpis.read_mart(spark, state))
     assert_same_rows(got, spark_rows(models.agg_daily_kpis(spark, src)))
+
+
+@pytest.mark.parametrize("parts", [None, 3])
+def test_stream_reads_tables_stored_as_a_file_or_a_folder(spark, tmp_root, parts):
+    source = data_dir("sf0.001")
+    if parts:
+        for name in ("raw_orders", "raw_customers", "raw_products"):
+            spark.read.parquet(f"{source}/{name}.parquet").repartition(parts).write.parquet(f"{tmp_root}/{name}.parquet")
+    streamed = streams.streaming_daily_kpis(spark, tmp_root if parts else source)
+    assert_same_rows(spark_rows(streamed), spark_rows(models.agg_daily_kpis(spark, source)))
