@@ -43,15 +43,6 @@ def build_session(master: str | None = None, app_name: str = "ordermart",
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the recommended SQL settings the caller has not set explicitly."""
-    for key, value in RECOMMENDED_SQL_CONF.items():
-        if spark.conf.get(key, None) in (None, ""):
-            spark.conf.set(key, value)
-    # Dynamic overwrite is what lets a rerun replace only its own partitions.
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

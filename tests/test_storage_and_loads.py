@@ -70,8 +70,7 @@ def test_length_limit_only_fails_conform(spark):
 def test_csv_export_round_trip(spark, tmp_root):
     raw = spark.read.schema(schemas.RAW_ORDERS).parquet(data_dir("odd") + "/raw_orders.parquet")
     folder = tmp_root + "/export"
-    csv_files.write_orders_csv(raw, folder)
-    lines = csv_files.read_lines(spark, folder)
+    lines = csv_files.write_orders_csv(raw, folder)
     as_lines = lines.select(F.lit("orders/2026-01-01/x.csv").alias("file_name"),
                             F.monotonically_increasing_id().alias("line_no"), "line")
     back = csv_lines.load_kind(as_lines, "orders").drop("batch_date", "file_name", "line_no")
