@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ from ordermart import schemas
 from ordermart.operators import checks
 from ordermart.plans import quality
 from ordermart.plans.models import Models, models_from_raw
-from ordermart.session import scratch_folder
+from ordermart.session import scratch_folder, settle
 from ordermart.sources import csv_lines
 from ordermart.sources.tables import RawTables, read_source_table, table_path
 from ordermart.sources.warehouse import (
@@ -97,14 +99,15 @@ def read_raw_batch(wh: Warehouse) -> RawTables:
     return RawTables(one("raw_orders"), one("raw_customers"), one("raw_products"))
 
 
-def register_views(m: Models) -> dict[str, DataFrame]:
-    """Make the staging and intermediate models queryable by name.
+def register_views(m: Models, layer: str | None = None) -> dict[str, DataFrame]:
+    """Make the staging and intermediate models, or those of one layer, queryable by name.
 
     Temporary views store no data. Every raw publication registers them again,
     so a later change of the raw tables shows in the next query.
     """
     views = {"stg_orders": m.stg_orders, "stg_customers": m.stg_customers,
              "stg_products": m.stg_products, "int_orders_enriched": m.orders_enriched}
+    views = {n: df for n, df in views.items() if layer is None or VIEW_NAMES[n].startswith(f"{layer}.")}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return views
@@ -163,6 +166,20 @@ def build_marts(wh: Warehouse, m: Models, names=("fct_orders", "dim_customers",
     return out
 
 
+LAYERS = ("staging", "intermediate", "marts")
+
+
+def rebuild_layer(wh: Warehouse, layer: str) -> None:
+    """Build the models of one layer alone: its views over the current raw tables, or the stored marts."""
+    if layer not in LAYERS:
+        raise ValueError(f"unknown layer {layer!r}; one of {LAYERS}")
+    m = models_from_raw(read_raw_batch(wh))
+    if layer == "marts":
+        build_marts(wh, m)
+    else:
+        register_views(m, layer)
+
+
 def transform(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF,
               now: dt.datetime | None = None, gate: bool = False) -> DataFrame:
     """Build, store and check every model; one result row per table."""
@@ -257,11 +274,66 @@ def _batch_rows(lines: DataFrame, kind: str, batch_date: dt.date, now: dt.dateti
 
 def publish_raw(wh: Warehouse, tables: Mapping[str, DataFrame], batch_date: dt.date,
                 run_id: str | None = None) -> None:
-    """Replace the raw tables together and point the model views at them."""
-    wh.publish(RAW_LAYER, tables, batch_date=batch_date, run_id=run_id)
+    """Replace the raw tables together and point the model views at them.
+
+    Raw tables that are not given stay as they are.
+    """
+    unchanged = tuple(n for n in RAW_TABLE_NAMES if n not in tables)
+    wh.publish(RAW_LAYER, tables, batch_date=batch_date, run_id=run_id, unchanged=unchanged)
     register_views(models_from_raw(read_raw_batch(wh)))
 
 
+def refresh_raw(wh: Warehouse, lines: DataFrame, now: dt.datetime) -> dt.date | None:
+    """Replace the raw tables with the newest delivery that loads; its date, or None if none does."""
+    good = (csv_lines.batch_verdicts(lines).where(F.col("conform_ok") & F.col("batch_date").isNotNull())
+            .orderBy(F.col("batch_date").desc()).limit(1).collect())
+    if not good:
+        return None
+    batch_date = good[0]["batch_date"]
+    publish_raw(wh, {f"raw_{k}": _batch_rows(lines, k, batch_date, now) for k in csv_lines.KINDS}, batch_date)
+    return batch_date
+
+
+def merge_ingest(wh: Warehouse, lines: DataFrame, now: dt.datetime) -> DataFrame:
+    """Merge every delivery into the raw tables by id; one result row per delivery date and kind.
+
+    A bad line is set aside with the reason and stops no other. A good one replaces
+    all rows with its id; of several good lines with one id the last one, by file
+    and line number, counts. The raw tables of a delivery become visible together,
+    and merging the same deliveries again changes nothing.
+    """
+    judged = {k: csv_lines.judged_lines(lines, k) for k in csv_lines.KINDS}
+    every = reduce(DataFrame.unionByName, (
+        rows.select(F.lit(k).alias("kind"), "file_name", "line_no", "line", "reason", "batch_date") for k, rows in judged.items()))
+    other = lines.where(~csv_lines.kind_of(F.col("file_name")).isin(*csv_lines.KINDS)).select(
+        csv_lines.kind_of(F.col("file_name")).alias("kind"), "file_name", "line_no", "line",
+        F.lit("unknown kind").alias("reason"), csv_lines.batch_date_of(F.col("file_name")).alias("batch_date"))
+    wh.store_refused(every.where("reason is not null").unionByName(other))
+    found = (every.where("batch_date is not null").groupBy("batch_date", "kind")
+             .agg(F.count_if(F.col("reason").isNull()).alias("good"), F.count("reason").alias("bad"))
+             .orderBy("batch_date", "kind").collect())
+    results = []
+    for batch_date, batch in groupby(found, key=lambda r: r["batch_date"]):
+        merged, counts = {}, []
+        for _, kind, good, bad in batch:
+            table, (key, *_) = f"raw_{kind}", [n for n, _ in csv_lines.KIND_COLUMNS[kind]]
+            stored = wh.read(RAW_LAYER, table)
+            new = replaced = 0
+            if good:
+                rows = csv_lines.judged_lines(lines.where(F.col("file_name").startswith(f"{kind}/{batch_date}/")), kind)
+                fields = F.struct(*(n for n, _ in csv_lines.KIND_COLUMNS[kind]))
+                last = rows.where("reason is null").groupBy(F.col(key).alias("id")).agg(
+                    F.max_by(fields, F.struct("file_name", "line_no")).alias("row")).select("row.*")
+                last = settle(csv_lines.conform(last, now), "delivery")
+                replaced = last.join(stored, key, "left_semi").count()
+                new = last.count() - replaced
+                merged[table] = stored.join(last, key, "left_anti").select(*stored.columns).unionByName(last)
+            counts.append((batch_date, kind, good, bad, new, replaced, table))
+        publish_raw(wh, merged, batch_date)
+        results += [(*c[:-1], wh.read(RAW_LAYER, c[-1]).count()) for c in counts]
+    return wh.spark.createDataFrame(results, schemas.MERGE_RESULT)
+
+
 def ingest(wh: Warehouse, lines: DataFrame, run_id: str, now: dt.datetime,
            dag_id: str = INGEST_DAG_ID, stop_after: int | None = None) -> DataFrame:
     """Load every delivery batch in date order; one result row per batch.

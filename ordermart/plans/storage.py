@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.moments import stamp
-from ordermart.operators import checks, marts
+from ordermart.operators import checks, marts, reports
 from ordermart.plans import jobs, quality
 from ordermart.plans.models import models_from_raw
-from ordermart.sources import csv_lines
 from ordermart.sources.tables import read_source_table
-from ordermart.sources.warehouse import MART_LAYER, RAW_LAYER, Warehouse, write_fact
+from ordermart.sources.warehouse import MART_LAYER, RAW_LAYER, RAW_TABLE_NAMES, Warehouse, write_fact
+from ordermart.schemas import MART_SCHEMAS
 from ordermart.session import scratch_folder
 
 # Defaults of the lookups: the largest account, an all-pending day, a status.
@@ -159,14 +159,10 @@ def full_refresh(spark: SparkSession, source_dir: str,
     """Replace the raw tables with the newest loadable delivery batch."""
     wh = Warehouse(spark, scratch_folder(spark, "full-refresh"))
     lines = read_source_table(spark, source_dir, "csv_lines")
-    good = (csv_lines.batch_verdicts(lines).where(F.col("conform_ok") & F.col("batch_date").isNotNull())
-            .orderBy(F.col("batch_date").desc()).limit(1).collect())
-    if not good:
+    d = jobs.refresh_raw(wh, lines, now)
+    if d is None:
         return spark.createDataFrame([], "table_name string, batch_date date, row_count long")
-    d = good[0]["batch_date"]
-    tables = {f"raw_{k}": jobs._batch_rows(lines, k, d, now) for k in csv_lines.KINDS}
-    jobs.publish_raw(wh, tables, d)
-    frames = {name: wh.read(RAW_LAYER, name) for name in tables}
+    frames = {name: wh.read(RAW_LAYER, name) for name in RAW_TABLE_NAMES}
     return _counts(spark, frames, "table_name").select(
         "table_name", F.lit(d).alias("batch_date"), "row_count")
 
@@ -218,6 +214,56 @@ def ingest_retry(spark: SparkSession, source_dir: str, run_id: str = jobs.DEFAUL
     return jobs.ingest(wh, lines, run_id, now)
 
 
+def job_merge_ingest(spark: SparkSession, source_dir: str, now: dt.datetime = jobs.NIGHTLY_LOAD_TIME) -> DataFrame:
+    """Merge every CSV delivery into the raw tables by id; one row per delivery date and kind."""
+    wh = jobs.warehouse_from_source(spark, source_dir, "merge", logs=())
+    return jobs.merge_ingest(wh, read_source_table(spark, source_dir, "csv_lines"), now)
+
+
+def version_cleanup(spark: SparkSession, source_dir: str, keep: int = 2,
+                    now: dt.datetime = jobs.NIGHTLY_LOAD_TIME) -> DataFrame:
+    """Merge the deliveries, remove all but the newest versions of the raw tables, and count those that stay."""
+    wh = jobs.warehouse_from_source(spark, source_dir, "cleanup", logs=())
+    jobs.merge_ingest(wh, read_source_table(spark, source_dir, "csv_lines"), now)
+    wh.remove_old_versions(RAW_LAYER, RAW_TABLE_NAMES, keep)
+    rows = [(name, rec["batch_date"], wh.read_version(rec, name).count())
+            for name in RAW_TABLE_NAMES for rec in wh.versions(RAW_LAYER, name)]
+    return spark.createDataFrame(rows, "table_name string, batch_date date, row_count long")
+
+
+def layer_rebuild(spark: SparkSession, source_dir: str, now: dt.datetime = jobs.NIGHTLY_LOAD_TIME) -> DataFrame:
+    """Rebuild one layer after the other over a new delivery; the rows of every model after each step.
+
+    Views show the delivery at once, the stored marts only when their own layer is rebuilt.
+    """
+    wh = jobs.warehouse_from_source(spark, source_dir, "layers", logs=())
+    for layer in jobs.LAYERS:
+        jobs.rebuild_layer(wh, layer)
+    jobs.refresh_raw(wh, read_source_table(spark, source_dir, "csv_lines"), now)
+    rows = []
+    for layer in jobs.LAYERS:
+        jobs.rebuild_layer(wh, layer)
+        tables = {label: spark.table(view) for view, label in jobs.VIEW_NAMES.items()}
+        tables |= {f"marts.{name}": wh.read(MART_LAYER, name) for name in MART_SCHEMAS}
+        rows += [(layer, name, name.startswith(f"{layer}."), df.count()) for name, df in tables.items()]
+    return spark.createDataFrame(rows, "layer string, table_name string, rebuilt boolean, row_count long")
+
+
+def stored_mart_reports(spark: SparkSession, source_dir: str, now: dt.datetime = jobs.NIGHTLY_LOAD_TIME) -> DataFrame:
+    """The daily and segment reports from the stored marts, after newer raw data has arrived."""
+    wh = jobs.warehouse_from_source(spark, source_dir, "stored-reports", logs=())
+    jobs.rebuild_layer(wh, "marts")
+    jobs.refresh_raw(wh, read_source_table(spark, source_dir, "csv_lines"), now)
+    money = "decimal(30,2)"
+    daily = reports.recent_kpis(wh.read(MART_LAYER, "agg_daily_kpis")).select(
+        F.lit("daily").alias("report"), F.col("date").cast("string").alias("item"),
+        F.col("total_orders").alias("item_count"), F.col("total_revenue").cast(money).alias("amount"))
+    segments = reports.segment_summary(wh.read(MART_LAYER, "dim_customers")).select(
+        F.lit("segment").alias("report"), F.col("customer_segment").alias("item"),
+        F.col("customers").alias("item_count"), F.col("total_ltv").cast(money).alias("amount"))
+    return daily.unionByName(segments)
+
+
 def nightly_run(spark: SparkSession, source_dir: str, run_id: str = jobs.DEFAULT_RUN_ID,
                 now: dt.datetime = jobs.NIGHTLY_LOAD_TIME,
                 as_of: dt.date = jobs.DEFAULT_AS_OF) -> DataFrame:

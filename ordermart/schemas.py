@@ -141,6 +141,10 @@ INGEST_BATCH_RESULT = _struct(
     ("customers_loaded", LONG), ("products_loaded", LONG),
     ("failed_checks", LONG),
 )
+MERGE_RESULT = _struct(
+    ("batch_date", DATE), ("kind", S), ("good_lines", LONG), ("quarantined_lines", LONG),
+    ("new_ids", LONG), ("replaced_ids", LONG), ("table_rows", LONG),
+)
 
 MART_SCHEMAS = {
     "fct_orders": FCT_ORDERS,

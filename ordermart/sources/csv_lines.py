@@ -89,7 +89,7 @@ def _cut(lines: DataFrame) -> DataFrame:
     fields, complete = parse_fields(F.col("line"))
     return lines.select(
         batch_date_of(F.col("file_name")).alias("batch_date"), kind_of(F.col("file_name")).alias("kind"),
-        "file_name", "line_no", fields.alias("fields"), complete.alias("complete"))
+        "file_name", "line_no", "line", fields.alias("fields"), complete.alias("complete"))
 
 
 def _judge(kind: str) -> tuple[list[Column], Column, Column]:
@@ -119,6 +119,21 @@ def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
         "batch_date", "file_name", "line_no", *values, bad_parse.alias("bad_parse"), bad_length.alias("bad_length"))
 
 
+def judged_lines(lines: DataFrame, kind: str) -> DataFrame:
+    """Typed rows of every line of one kind with the reason to refuse it, NULL for a good line.
+
+    Columns: batch_date, file_name, line_no, line, the kind's fields, reason. A line
+    is refused if it does not parse, has a text longer than the raw table allows,
+    lacks its id, or lies in a folder whose name is no delivery date.
+    """
+    values, bad_parse, bad_length = _judge(kind)
+    judged = _cut(lines.where(kind_of(F.col("file_name")) == kind)).select(
+        "batch_date", "file_name", "line_no", "line", *values, bad_parse.alias("bad_parse"), bad_length.alias("bad_length"))
+    reason = (F.when(F.col("batch_date").isNull(), "no delivery date").when(F.col("bad_parse"), "does not parse")
+              .when(F.col("bad_length"), "too long").when(F.col(KIND_COLUMNS[kind][0][0]).isNull(), "no id"))
+    return judged.withColumn("reason", reason).drop("bad_parse", "bad_length")
+
+
 def batch_verdicts(lines: DataFrame) -> DataFrame:
     """One row per batch: line counts per kind and whether any line is bad.
 

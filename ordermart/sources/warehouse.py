@@ -4,6 +4,8 @@ Layout under one root folder (any Hadoop-compatible file system)::
 
     <root>/<layer>/<name>/v=<version>/   data of one published version
     <root>/_commits/                     append-only publication records
+    <root>/_removals/                    append-only records of removed versions
+    <root>/monitoring/refused_lines/batch_date=<day>/   delivery lines that did not load
     <root>/monitoring/anomaly_log/       append-only check log
     <root>/monitoring/ingest_runs/       append-only run log
     <root>/monitoring/validation_history/run_id=<id>/batch_date=<day>/  suite results
@@ -14,8 +16,13 @@ appending one commit record naming all of them. Readers resolve a table
 through the newest record that contains it. A write that fails part-way
 leaves no record, so readers keep seeing the previous version, and the
 tables of one record (say the three raw tables of a delivery) switch
-together. One writer per warehouse is assumed. Old versions are never
-removed by the library; retention is an operational decision.
+together. One writer per warehouse is assumed.
+
+**Retention.** ``remove_old_versions`` first records which versions are gone and
+then frees their storage, so no reader is offered a half-deleted version. It
+deletes only folders that the same ``Warehouse`` object wrote. Older versions of
+earlier runs are no longer offered either, but their folders are left to the
+storage's own lifecycle rules, and attached tables are never touched.
 
 **Serial ids.** Log rows get ids above the current maximum, numbered by
 ``row_number`` over the (small) set of rows being appended.
@@ -43,6 +50,9 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
 ])
 
+REMOVAL_SCHEMA = "layer string, name string, version string"
+REFUSED_SCHEMA = "kind string, file_name string, line_no long, line string, reason string, batch_date date"
+
 LOG_SCHEMAS = {
     "anomaly_log": schemas.ANOMALY_LOG,
     "ingest_runs": schemas.INGEST_RUNS,
@@ -70,6 +80,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()  # version folders made by this object
 
     # ------------------------------------------------------------ publishing
     def table_folder(self, layer: str, name: str, version: str) -> str:
@@ -84,12 +95,17 @@ class Warehouse:
 
     def publish(self, layer: str, tables: Mapping[str, DataFrame],
                 writers: Mapping[str, Writer] | None = None,
-                batch_date: dt.date | None = None, run_id: str | None = None) -> str:
-        """Write every table to a new version, then make them visible together."""
+                batch_date: dt.date | None = None, run_id: str | None = None,
+                unchanged: tuple[str, ...] = ()) -> str:
+        """Write every table to a new version, then make them visible together.
+
+        The version also holds the ``unchanged`` tables as they are, without copying them.
+        """
         version = new_version()
-        paths = {}
+        paths = {name: self.current(layer, name)["tables"][name] for name in unchanged}
         for name, df in tables.items():
             path = self.table_folder(layer, name, version)
+            self._written.add(path)
             (writers or {}).get(name, write_parquet)(df, path)
             paths[name] = path
         self._commit(layer, version, paths, batch_date, run_id)
@@ -122,26 +138,69 @@ class Warehouse:
         rec = self.current(layer, name)
         if rec is None:
             raise FileNotFoundError(f"no published version of {layer}.{name} in {self.root}")
-        schema = schema or _declared_schema(layer, name)
+        return self.read_version(rec, name, schema)
+
+    def read_version(self, rec, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """A table as one publication record holds it."""
+        schema = schema or _declared_schema(rec["layer"], name)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         df = reader.parquet(rec["tables"][name])
         return df.select(*schema.fieldNames()) if schema is not None else df
 
+    # ------------------------------------------------------------- retention
+    def versions(self, layer: str, name: str) -> list:
+        """Publication records of a table that can still be read, newest first."""
+        held = self.commits().where((F.col("layer") == layer) & F.col("tables").getItem(name).isNotNull())
+        removed = self._read_or_empty(f"{self.root}/_removals", REMOVAL_SCHEMA, "json").where(
+            (F.col("layer") == layer) & (F.col("name") == name))
+        return held.join(removed, "version", "left_anti").orderBy(F.desc("version")).collect()
+
+    def remove_old_versions(self, layer: str, names: tuple[str, ...], keep: int = 2) -> int:
+        """Keep the newest ``keep`` versions of each table; returns how many were removed."""
+        if keep < 1:
+            raise ValueError("at least the current version must stay")
+        kept, old = set(), []
+        for name in names:
+            for place, rec in enumerate(self.versions(layer, name)):
+                if place < keep:
+                    kept.add(rec["tables"][name])
+                else:
+                    old.append((name, rec["version"], rec["tables"][name]))
+        if old:
+            self.spark.createDataFrame([(layer, name, version) for name, version, _ in old], REMOVAL_SCHEMA) \
+                .coalesce(1).write.mode("append").json(f"{self.root}/_removals")
+        for path in {path for *_, path in old} & self._written - kept:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._written.discard(path)
+        return len(old)
+
     # ------------------------------------------------------------------ logs
     def log_folder(self, name: str) -> str:
         return f"{self.root}/monitoring/{name}"
 
     def read_log(self, name: str) -> DataFrame:
-        schema = LOG_SCHEMAS[name]
+        return self._read_or_empty(self.log_folder(name), LOG_SCHEMAS[name])
+
+    def _read_or_empty(self, path: str, schema: T.StructType | str, form: str = "parquet") -> DataFrame:
+        """The rows stored under ``path``; none if nothing was stored there yet."""
         try:
-            return self.spark.read.schema(schema).parquet(self.log_folder(name))
+            return self.spark.read.schema(schema).format(form).load(path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], schema)
             raise
 
+    def store_refused(self, lines: DataFrame) -> None:
+        """Store refused delivery lines, replacing those of the same delivery dates."""
+        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_date").parquet(self.log_folder("refused_lines")))
+
+    def read_refused(self) -> DataFrame:
+        return self._read_or_empty(self.log_folder("refused_lines"), REFUSED_SCHEMA)
+
     def seed_log(self, name: str, rows: DataFrame) -> None:
         """Start a log from existing rows (ids kept as they are)."""
         schema = LOG_SCHEMAS[name]
@@ -177,12 +236,7 @@ class Warehouse:
         names = ["run_id", *schemas.SUITE_RESULT.fieldNames()]
         schema = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("batch_date", T.DateType()),
                                *schemas.SUITE_RESULT.fields])
-        try:
-            df = self.spark.read.schema(schema).parquet(self.history_folder())
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            df = self.spark.createDataFrame([], schema)
+        df = self._read_or_empty(self.history_folder(), schema)
         if run_id is not None:
             df = df.where(F.col("run_id") == run_id)
         if batch_date is not None:
