@@ -302,7 +302,8 @@ def merge_ingest(wh: Warehouse, lines: DataFrame, now: dt.datetime) -> DataFrame
     and line number, counts. The raw tables of a delivery become visible together,
     and merging the same deliveries again changes nothing.
     """
-    judged = {k: csv_lines.judged_lines(lines, k) for k in csv_lines.KINDS}
+    # Stored, so that each line is parsed once however many deliveries follow.
+    judged = {k: settle(csv_lines.judged_lines(lines, k), f"judged-{k}") for k in csv_lines.KINDS}
     every = reduce(DataFrame.unionByName, (
         rows.select(F.lit(k).alias("kind"), "file_name", "line_no", "line", "reason", "batch_date") for k, rows in judged.items()))
     other = lines.where(~csv_lines.kind_of(F.col("file_name")).isin(*csv_lines.KINDS)).select(
@@ -320,9 +321,9 @@ def merge_ingest(wh: Warehouse, lines: DataFrame, now: dt.datetime) -> DataFrame
             stored = wh.read(RAW_LAYER, table)
             new = replaced = 0
             if good:
-                rows = csv_lines.judged_lines(lines.where(F.col("file_name").startswith(f"{kind}/{batch_date}/")), kind)
+                rows = judged[kind].where(F.col("reason").isNull() & (F.col("batch_date") == F.lit(batch_date)))
                 fields = F.struct(*(n for n, _ in csv_lines.KIND_COLUMNS[kind]))
-                last = rows.where("reason is null").groupBy(F.col(key).alias("id")).agg(
+                last = rows.groupBy(F.col(key).alias("id")).agg(
                     F.max_by(fields, F.struct("file_name", "line_no")).alias("row")).select("row.*")
                 last = settle(csv_lines.conform(last, now), "delivery")
                 replaced = last.join(stored, key, "left_semi").count()
