@@ -9,24 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.session import scratch_folder
+from ordermart.session import settle
+
+__all__ = ["class_sample", "fold", "map_texts", "reach_workers", "read_table", "settle", "shuffle_width"]
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def settle(frame: DataFrame, label: str) -> DataFrame:
-    """Write ``frame`` to shared storage and read it back.
-
-    Later steps start from the stored rows, so a lost executor costs a reread
-    and never a different answer.
-    """
-    path = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """Number of slices that hot groups are spread over."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))

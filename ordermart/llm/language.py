@@ -26,7 +26,7 @@ DIMENSIONS = 1 << 12
 AMBIGUOUS_BELOW = 0.6
 UNKNOWN = "und"
 #: Letters keep their code point, everything else becomes a blank.
-LETTER = np.array([i if chr(i).isalpha() else 32 for i in range(0x10000)], dtype=np.uint32)
+LETTER = np.array([i if chr(i).isalpha() else 32 for i in range(0x110000)], dtype=np.uint32)
 
 
 def codewords(classes: int) -> np.ndarray:
@@ -48,7 +48,7 @@ def triples(texts: list[str]):
     """Blocks of (texts' numbers, starts, hashed letter triples, whether each begins at a letter)."""
     for numbers, starts, points in blocks([t.lower() for t in texts], overlap=2):
         points = np.append(points, np.uint32(32))  # so that even an empty text has a triple, of blanks
-        letters = np.where(points < 0x10000, LETTER[np.minimum(points, 0xFFFF)], points)
+        letters = LETTER[points]
         mixed = letters[:-2] * np.uint32(2654435761) + letters[1:-1] * np.uint32(2246822519) + letters[2:] * np.uint32(3266489917)
         mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(668265263)
         yield numbers, starts, (mixed >> np.uint32(20)).astype(np.int32), letters[:-2] != 32

@@ -164,8 +164,10 @@ def nearest_vectors(points: DataFrame, queries: DataFrame, count: int = NEIGHBOU
     """``(query_id, rank, vec_id, score)``: for each query the ``count`` vectors with the largest inner products.
 
     A vector is not its own neighbour. Only vectors of the query's length are compared.
-    With fewer than ``count`` others, all are returned.
+    With fewer than ``count`` others, all are returned. Queries that share an id are
+    one query, the one with the smallest vector; stored vectors that share an id each count.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("point").alias("point"))
     trees = -(-points.count() // TREE_VECTORS) or 1
     blocks = -(-queries.count() // QUERY_BLOCK) or 1
     pages = settle(index_vectors(points, trees), "tree-pages")

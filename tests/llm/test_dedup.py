@@ -13,7 +13,8 @@ import pytest
 import xxhash
 from llm_texts import data_dir, documents, no_documents, odd_documents
 
-from ordermart.llm import components, exact_dedup, simhash
+from ordermart.llm import exact_dedup, simhash
+from ordermart.operators import components
 
 
 def plain_fingerprint(text):

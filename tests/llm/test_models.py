@@ -57,6 +57,7 @@ def test_language_codes_tell_languages_apart(documents, odd_documents, no_docume
     assert sum(found[i] == name for i, _, name in rows) >= 297
     odd = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(odd_documents, decoder).collect()}
     assert odd[1] == odd[2] == odd[3] == ("und", 0.0) and odd[4][0] in tables
+    assert decoder.decode(["123 \N{GRINNING FACE} !", "\N{GRINNING FACE}" * 5])[0] == ["und", "und"]
     assert language.identify(no_documents, decoder).count() == 0
     assert {r.lang_pred for r in language.identify(odd_documents, language.fit(no_documents)).collect()} == {"und"}
 
