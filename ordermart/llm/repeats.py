@@ -44,13 +44,15 @@ POSITION_BITS = np.uint64(24)
 BASE = 0x9E3779B97F4A7C15
 ROW = ["row", "twin"]  # two hashes of id and text, in place of the id, which may repeat or be null
 
-PIECE_SCHEMA = "row bigint, twin bigint, key bigint, digest bigint, start bigint, lead int, size int, times int"
+#: ``form`` holds ``times``, ``lead`` and ``size`` in one number, as this table is the largest to be shuffled.
+PIECE_SCHEMA = "row bigint, twin bigint, key bigint, digest bigint, start bigint, form bigint"
+TIMES, LEAD, SIZE = "shiftright(form, 32)", "shiftright(form, 16) & 65535", "form & 65535"
 
 
 def _bands(match: int) -> tuple[int, int]:
     """Length of an anchor, and the number of string starts whose shared bytes make a key."""
     gram = max(2, match // 12)
-    return gram, -(-(match - gram + 1) // 3)
+    return gram, -(-(match - gram + 1) // 2)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -133,8 +135,7 @@ def document_pieces(docs: DataFrame, match: int) -> DataFrame:
                 ends = offsets[np.searchsorted(offsets, begin, "right"):np.searchsorted(offsets, end, "right")]
                 start, key, digest, lead, size, times = find_pieces(data[begin:end], ends - begin, CHUNK_BYTES, match)
                 doc = np.searchsorted(offsets, start + begin, "right") - 1
-                out = [rows[0][doc], rows[1][doc], key, digest, start + begin - offsets[doc],
-                       *(x.astype(np.int32) for x in (lead, size, times))]
+                out = [rows[0][doc], rows[1][doc], key, digest, start + begin - offsets[doc], times << 32 | lead << 16 | size]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], [f.split()[0] for f in PIECE_SCHEMA.split(", ")])
 
     return docs.mapInArrow(run, PIECE_SCHEMA)
@@ -242,15 +243,15 @@ def cut_pieces(docs: DataFrame, wanted: DataFrame, match: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(pieces.field(c) for c in fields[:-1]), pa.array(cut, pa.binary())], [*fields[:-1], "data"])
 
     return held.select("data", "pieces").mapInArrow(
-        run, "key bigint, digest bigint, lead int, size int, copies bigint, large boolean, data binary")
+        run, "key bigint, digest bigint, lead bigint, size bigint, copies bigint, large boolean, data binary")
 
 
 def repeated_pieces(docs: DataFrame, pieces: DataFrame, match: int, group: int) -> DataFrame:
     """``(key, digest, runs)`` of all pieces with a string that occurs more than once."""
-    kinds = pieces.groupBy("key", "digest", "lead", "size").agg(
-        F.sum("times").alias("copies"), F.min(F.struct(*ROW, "start")).alias("at"))
+    kinds = pieces.groupBy("key", "digest").agg(F.sum(F.expr(TIMES)).alias("copies"), F.min(F.struct(*ROW, "start", "form")).alias("at"))
     keys = kinds.groupBy("key").agg(F.sum("copies").alias("total"), F.count(F.lit(1)).alias("kinds")).where("total > 1")
-    wanted = kinds.join(keys.select("key", (F.col("kinds") > group).alias("large")), "key").select("*", "at.*")
+    wanted = kinds.join(keys.select("key", (F.col("kinds") > group).alias("large")), "key").select(
+        "key", "digest", "copies", "large", "at.*").withColumns({"lead": F.expr(LEAD), "size": F.expr(SIZE)})
     cut = settle(cut_pieces(docs, wanted, match), "cut-pieces")  # stored, so that the texts are fetched once for both ways
     return compare_pieces(cut.where("not large"), match).unionByName(count_strings(cut.where("large"), match))
 
@@ -263,8 +264,8 @@ def remove_repeats(docs: DataFrame, match: int = MATCH_BYTES, group: int = GROUP
     repeat count as often as they occur, so the long texts among them go altogether. No
     rows give no rows. Other columns of ``docs`` play no part.
     """
-    if match < 8:
-        raise ValueError("strings must have at least 8 bytes")
+    if not 8 <= match < 65_536:
+        raise ValueError("strings must have 8 to 65,535 bytes")
     reach_workers(docs.sparkSession)
     texts = docs.select(
         "doc_id", F.xxhash64("doc_id", "text").alias("row"), F.xxhash64("text", F.lit(1), "doc_id").alias("twin"),
@@ -272,7 +273,7 @@ def remove_repeats(docs: DataFrame, match: int = MATCH_BYTES, group: int = GROUP
     pieces = settle(document_pieces(texts.select(*ROW, "data"), match), "all-pieces")
     repeated = settle(repeated_pieces(texts.select(*ROW, "data"), pieces, match, group), "repeated-pieces")
     spans = pieces.join(repeated, ["key", "digest"]).groupBy(*ROW).agg(
-        F.collect_list(F.struct("start", "size", "times", "runs")).alias("pieces"))
+        F.collect_list(F.struct("start", F.expr(SIZE).alias("size"), F.expr(TIMES).alias("times"), "runs")).alias("pieces"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span_type = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
