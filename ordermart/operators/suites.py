@@ -20,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermart.functions.numeric import count_where
@@ -104,14 +104,14 @@ def _mostly_ok(good: Column, nonnull: Column, mostly) -> Column:
     return (nonnull == 0) | (good.cast("decimal(38,0)") >= _dec(mostly) * nonnull.cast("decimal(38,0)"))
 
 
-def _scalar_piece(suite: str, df: DataFrame, checks: Sequence[Check]) -> DataFrame | None:
-    """Row-level checks of one table: a single global aggregation."""
+def _row_level(suite: str, columns: Sequence[str], checks: Sequence[Check]) -> tuple[list[Column], list[Column]]:
+    """``(metrics, rows)``: aggregates over one table, and a result row per check made of them."""
     aggs: list[Column] = [F.count(F.lit(1)).alias("n")]
     structs = []
     n = F.col("n")
     for i, chk in enumerate(checks):
         col = chk.column
-        if col is not None and col not in df.columns:
+        if col is not None and col not in columns:
             structs.append(_row(suite, chk, success=False))
             continue
         if chk.kind == COLUMN_EXISTS:
@@ -147,9 +147,21 @@ def _scalar_piece(suite: str, df: DataFrame, checks: Sequence[Check]) -> DataFra
             structs.append(_row(suite, chk, n, nulls, bad, None, bad == 0))
         else:
             raise ValueError(f"unknown check kind {chk.kind}")
-    if not structs:
-        return None
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    return aggs, structs
+
+
+def _needs_groups(check: Check, columns: Sequence[str]) -> bool:
+    return check.kind in _GROUPED and check.column in columns
+
+
+def watch_rows(suite: Suite, table: str, df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with the row-level checks of ``table`` measured by whatever action runs on it.
+
+    ``run_suite`` takes the observation in place of a scan of its own.
+    """
+    observation = Observation()
+    metrics, _ = _row_level(suite.name, df.columns, [c for c in suite.checks if c.table == table and not _needs_groups(c, df.columns)])
+    return df.observe(observation, *metrics), observation
 
 
 def _grouped_piece(suite: str, df: DataFrame, column: str,
@@ -191,9 +203,12 @@ def _grouped_piece(suite: str, df: DataFrame, column: str,
     return freq.agg(*aggs).select(F.inline(F.array(*structs)))
 
 
-def run_suite(suite: Suite, tables: Mapping[str, DataFrame]) -> DataFrame:
+def run_suite(suite: Suite, tables: Mapping[str, DataFrame], watched: Mapping[str, Observation] | None = None) -> DataFrame:
     """Run every check of ``suite``; ``tables`` maps table labels to data.
 
+    The row-level checks of ``watched`` tables were measured when those were written
+    (see ``watch_rows``); only checks of value frequencies read them again.
+
     Result columns: suite, table_name, check_name, column_name,
     element_count, missing_count, failures, observed_value, success. A check
     on a missing column yields a failed row.
@@ -206,14 +221,19 @@ def run_suite(suite: Suite, tables: Mapping[str, DataFrame]) -> DataFrame:
         order.append((chk.table, chk.label, chk.column))
     for table, checks in by_table.items():
         df = tables[table]
-        scalar = [c for c in checks if c.kind not in _GROUPED or c.column not in df.columns]
+        scalar = [c for c in checks if not _needs_groups(c, df.columns)]
         grouped: dict[str, list[Check]] = {}
         for c in checks:
-            if c.kind in _GROUPED and c.column in df.columns:
+            if _needs_groups(c, df.columns):
                 grouped.setdefault(c.column, []).append(c)
-        piece = _scalar_piece(suite.name, df, scalar)
-        if piece is not None:
-            pieces.append(piece)
+        if scalar:
+            metrics, rows = _row_level(suite.name, df.columns, scalar)
+            found = watched[table].get if watched and table in watched else None
+            if found:
+                measured = df.sparkSession.createDataFrame([tuple(found.values())], ", ".join(f"`{name}` long" for name in found))
+            else:
+                measured = df.agg(*metrics)
+            pieces.append(measured.select(F.inline(F.array(*rows))))
         for column, cs in grouped.items():
             pieces.append(_grouped_piece(suite.name, df, column, cs))
     out = pieces[0]

@@ -21,19 +21,20 @@ collected rows per suite; all data stays in Spark.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.moments import stamp
 from ordermart import schemas
-from ordermart.operators import checks
+from ordermart.operators import checks, suites
 from ordermart.plans import quality
 from ordermart.plans.models import Models, models_from_raw
-from ordermart.session import scratch_folder, settle
+from ordermart.session import run_together, scratch_folder, settle
 from ordermart.sources import csv_lines
 from ordermart.sources.tables import RawTables, read_source_table, table_path
 from ordermart.sources.warehouse import (
@@ -41,7 +42,10 @@ from ordermart.sources.warehouse import (
     RAW_LAYER,
     RAW_TABLE_NAMES,
     Warehouse,
+    new_version,
+    parts_of,
     write_fact,
+    write_parquet,
 )
 
 DEFAULT_AS_OF = quality.DEFAULT_AS_OF
@@ -92,10 +96,12 @@ def warehouse_from_source(spark: SparkSession, source_dir: str, label: str,
 
 def read_raw_batch(wh: Warehouse) -> RawTables:
     """The current raw batch; an unpublished table reads as empty."""
+    records = wh.snapshot(RAW_LAYER)  # one look at the commits, so no publication can fall between the tables
+
     def one(name):
-        if wh.current(RAW_LAYER, name) is None:
+        if name not in records:
             return wh.spark.createDataFrame([], schemas.RAW_SCHEMAS[name])
-        return wh.read(RAW_LAYER, name)
+        return wh.read_version(records[name], name)
     return RawTables(one("raw_orders"), one("raw_customers"), one("raw_products"))
 
 
@@ -141,29 +147,36 @@ def log_mart_row_counts(wh: Warehouse, marts: Mapping[str, DataFrame],
     return wh.append_log("anomaly_log", rows, ["_seq"]).drop("_seq")
 
 
-def build_marts(wh: Warehouse, m: Models, names=("fct_orders", "dim_customers",
-                                                  "agg_daily_kpis")) -> dict[str, DataFrame]:
-    """Store the chosen marts and return them read back from storage.
+def build_mart(wh: Warehouse, m: Models, name: str, suite: suites.Suite | None = None,
+               watched: dict[str, Observation] | None = None) -> DataFrame:
+    """Store one mart in full and return it read back from storage.
 
-    The fact is written first and the other marts are built from the
-    *stored* fact, so the join and staging work runs once. Each mart is a
-    full replacement, visible only once its commit record exists.
+    With a ``suite`` its row-level checks are measured while the rows are written, and
+    put into ``watched``.
     """
-    out: dict[str, DataFrame] = {}
-    if "fct_orders" in names:
-        wh.publish(MART_LAYER, {"fct_orders": m.fct_orders}, {"fct_orders": write_fact})
-        out["fct_orders"] = wh.read(MART_LAYER, "fct_orders")
-        m = models_from_raw(m.raw, fct_orders=out["fct_orders"])
-    rest = {}
-    if "dim_customers" in names:
-        rest["dim_customers"] = m.dim_customers()
-    if "agg_daily_kpis" in names:
-        rest["agg_daily_kpis"] = m.agg_daily_kpis()
-    if rest:
-        wh.publish(MART_LAYER, rest)
-        for name in rest:
-            out[name] = wh.read(MART_LAYER, name)
-    return out
+    def watch(rows: DataFrame) -> DataFrame:
+        if suite is not None:
+            rows, watched[f"marts.{name}"] = suites.watch_rows(suite, f"marts.{name}", rows)
+        return rows
+
+    if name == "fct_orders":
+        wh.publish(MART_LAYER, {name: m.fct_orders}, {name: lambda rows, path: write_fact(rows, path, m.stg_orders, watch)})
+    else:
+        mart = m.dim_customers() if name == "dim_customers" else m.agg_daily_kpis()
+        wh.publish(MART_LAYER, {name: mart}, {name: lambda rows, path: write_parquet(watch(rows), path)})
+    return wh.read(MART_LAYER, name)
+
+
+def build_marts(wh: Warehouse, m: Models) -> dict[str, DataFrame]:
+    """Store the three marts and return them read back from storage.
+
+    The fact is written first and the other marts are built at the same time from the
+    *stored* fact, so the join and staging work runs once. Each mart is a full
+    replacement, visible only once its commit record exists.
+    """
+    fct = build_mart(wh, m, "fct_orders")
+    m = models_from_raw(m.raw, fct_orders=fct)
+    return {"fct_orders": fct} | run_together(wh.spark, {n: partial(build_mart, wh, m, n) for n in ("dim_customers", "agg_daily_kpis")})
 
 
 LAYERS = ("staging", "intermediate", "marts")
@@ -188,15 +201,22 @@ def transform(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF,
     register_views(m)
     if gate:
         return _gated_transform(wh, m, as_of, now)
-    marts = build_marts(wh, m)
-    m = models_from_raw(m.raw, fct_orders=marts["fct_orders"])
-    suite_rows = (quality.sources_results(m).collect()
-                  + quality.staging_results(m).collect()
-                  + quality.marts_results(marts["fct_orders"], marts["dim_customers"],
-                                          marts["agg_daily_kpis"], as_of).collect())
-    by_table = _results_by_table(suite_rows)
+    suite, watched, marts = suites.marts_suite(as_of), {}, {}
+
+    def build_and_check(name: str, models: Models) -> list:
+        mart = marts[name] = build_mart(wh, models, name, suite, watched)
+        by_name = {n: mart if n == name else None for n in schemas.MART_SCHEMAS}
+        return quality.marts_results(*by_name.values(), as_of, watched).collect()
+
+    # The later marts need the stored fact only, so they are built and checked side by side.
+    first = run_together(wh.spark, {
+        "fct_orders": lambda: build_and_check("fct_orders", m),
+        "sources": lambda: quality.sources_results(m).collect(), "staging": lambda: quality.staging_results(m).collect()})
+    stored = models_from_raw(m.raw, fct_orders=marts["fct_orders"])
+    later = run_together(wh.spark, {n: partial(build_and_check, n, stored) for n in ("dim_customers", "agg_daily_kpis")})
+    by_table = _results_by_table([row for rows in (first | later).values() for row in rows])
     logged = {r["table_name"]: int(r["metric_value"])
-              for r in log_mart_row_counts(wh, marts, now).collect()}
+              for r in log_mart_row_counts(wh, {n: marts[n] for n in schemas.MART_SCHEMAS}, now).collect()}
     rows = []
     for t in TABLE_ORDER:
         if t == "intermediate.int_orders_enriched":
@@ -239,7 +259,7 @@ def _gated_transform(wh: Warehouse, m: Models, as_of: dt.date,
         status[t] = (False, None, None)
     marts: dict[str, DataFrame] = {}
     if passed(t):
-        marts.update(build_marts(wh, m, ("fct_orders",)))
+        marts["fct_orders"] = build_mart(wh, m, "fct_orders")
         res = quality.marts_results(marts["fct_orders"], None, None, as_of).collect()
         record("marts.fct_orders", res)
     else:
@@ -248,7 +268,7 @@ def _gated_transform(wh: Warehouse, m: Models, as_of: dt.date,
              if all(passed(u) for u in UPSTREAM[f"marts.{n}"])]
     if later:
         m2 = models_from_raw(m.raw, fct_orders=marts["fct_orders"])
-        marts.update(build_marts(wh, m2, tuple(later)))
+        marts.update(run_together(wh.spark, {n: partial(build_mart, wh, m2, n) for n in later}))
         res = quality.marts_results(None, marts.get("dim_customers"), marts.get("agg_daily_kpis"), as_of).collect()
         for n in later:
             record(f"marts.{n}", [r for r in res if r["table_name"] == f"marts.{n}"])
@@ -294,16 +314,49 @@ def refresh_raw(wh: Warehouse, lines: DataFrame, now: dt.datetime) -> dt.date |
     return batch_date
 
 
-def merge_ingest(wh: Warehouse, lines: DataFrame, now: dt.datetime) -> DataFrame:
-    """Merge every delivery into the raw tables by id; one result row per delivery date and kind.
+#: Parts of a raw table, and the trailing characters of an id that do not choose its part.
+#: Ids are given out in order, so the orders of a night share few parts.
+RAW_PARTS, PART_DIGITS = 32, 3
+
+
+def id_part(key: str) -> Column:
+    """The label of the part that an id belongs to; ids that differ in their last digits only share it."""
+    start = F.coalesce(F.substring(key, F.lit(1), F.length(key) - PART_DIGITS), F.lit(""))
+    return F.pmod(F.xxhash64(start), F.lit(RAW_PARTS)).cast("string")
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """One delivery date merged into the raw tables: its effective rows by kind, and a result row per kind."""
+
+    batch_date: dt.date
+    rows: Mapping[str, DataFrame]
+    results: list[tuple]
+
+
+def _merge_kind(wh: Warehouse, records: Mapping[str, Row], version: str, kind: str, rows: DataFrame) -> tuple[dict[str, str], int, int]:
+    """Replace the stored rows of the ids in ``rows``: ``(folders of all parts, new ids, replaced ids)``."""
+    table, key = f"raw_{kind}", csv_lines.KIND_COLUMNS[kind][0][0]
+    held = parts_of(records[table], table)
+    touched = None if held is None else {r[0] for r in rows.select(id_part(key)).distinct().collect()}
+    stored = wh.read_version(records[table], table, only=touched)
+    replaced = rows.join(stored, key, "left_semi").count()
+    merged = stored.join(rows, key, "left_anti").select(*stored.columns).unionByName(rows)
+    parts = wh.write_parts(RAW_LAYER, table, version, merged.withColumn("part", id_part(key)), touched, held)
+    return parts, rows.count() - replaced, replaced
+
+
+def merge_deliveries(wh: Warehouse, lines: DataFrame, now: dt.datetime) -> Iterator[Delivery]:
+    """Merge one delivery date after the other into the raw tables by id.
 
     A bad line is set aside with the reason and stops no other. A good one replaces
     all rows with its id; of several good lines with one id the last one, by file
     and line number, counts. The raw tables of a delivery become visible together,
-    and merging the same deliveries again changes nothing.
+    and merging the same deliveries again changes nothing. Only the parts of a table that
+    hold ids of the delivery are written; its first delivery divides a table into parts.
     """
     # Stored, so that each line is parsed once however many deliveries follow.
-    judged = {k: settle(csv_lines.judged_lines(lines, k), f"judged-{k}") for k in csv_lines.KINDS}
+    judged = run_together(wh.spark, {k: partial(settle, csv_lines.judged_lines(lines, k), f"judged-{k}") for k in csv_lines.KINDS})
     every = reduce(DataFrame.unionByName, (
         rows.select(F.lit(k).alias("kind"), "file_name", "line_no", "line", "reason", "batch_date") for k, rows in judged.items()))
     other = lines.where(~csv_lines.kind_of(F.col("file_name")).isin(*csv_lines.KINDS)).select(
@@ -313,25 +366,30 @@ def merge_ingest(wh: Warehouse, lines: DataFrame, now: dt.datetime) -> DataFrame
     found = (every.where("batch_date is not null").groupBy("batch_date", "kind")
              .agg(F.count_if(F.col("reason").isNull()).alias("good"), F.count("reason").alias("bad"))
              .orderBy("batch_date", "kind").collect())
-    results = []
     for batch_date, batch in groupby(found, key=lambda r: r["batch_date"]):
-        merged, counts = {}, []
-        for _, kind, good, bad in batch:
-            table, (key, *_) = f"raw_{kind}", [n for n, _ in csv_lines.KIND_COLUMNS[kind]]
-            stored = wh.read(RAW_LAYER, table)
-            new = replaced = 0
-            if good:
-                rows = judged[kind].where(F.col("reason").isNull() & (F.col("batch_date") == F.lit(batch_date)))
-                fields = F.struct(*(n for n, _ in csv_lines.KIND_COLUMNS[kind]))
-                last = rows.groupBy(F.col(key).alias("id")).agg(
-                    F.max_by(fields, F.struct("file_name", "line_no")).alias("row")).select("row.*")
-                last = settle(csv_lines.conform(last, now), "delivery")
-                replaced = last.join(stored, key, "left_semi").count()
-                new = last.count() - replaced
-                merged[table] = stored.join(last, key, "left_anti").select(*stored.columns).unionByName(last)
-            counts.append((batch_date, kind, good, bad, new, replaced, table))
-        publish_raw(wh, merged, batch_date)
-        results += [(*c[:-1], wh.read(RAW_LAYER, c[-1]).count()) for c in counts]
+        counts = {kind: (good, bad) for _, kind, good, bad in batch}
+        rows = {}
+        for kind in (k for k, (good, _) in counts.items() if good):
+            names = [n for n, _ in csv_lines.KIND_COLUMNS[kind]]
+            good_lines = judged[kind].where(F.col("reason").isNull() & (F.col("batch_date") == F.lit(batch_date)))
+            last = good_lines.groupBy(F.col(names[0]).alias("id")).agg(
+                F.max_by(F.struct(*names), F.struct("file_name", "line_no")).alias("row")).select("row.*")
+            rows[kind] = partial(settle, csv_lines.conform(last, now), "delivery")
+        rows = run_together(wh.spark, rows)
+        records, version = wh.snapshot(RAW_LAYER), new_version()
+        merged = run_together(wh.spark, {k: partial(_merge_kind, wh, records, version, k, df) for k, df in rows.items()})
+        wh.publish(RAW_LAYER, {}, batch_date=batch_date, version=version, parts={f"raw_{k}": parts for k, (parts, *_) in merged.items()},
+                   unchanged=tuple(n for n in RAW_TABLE_NAMES if n.removeprefix("raw_") not in merged))
+        raw = read_raw_batch(wh)
+        register_views(models_from_raw(raw))
+        sizes = run_together(wh.spark, {k: getattr(raw, k).count for k in counts})
+        yield Delivery(batch_date, rows, [
+            (batch_date, k, *counts[k], *(merged[k][1:] if k in merged else (0, 0)), sizes[k]) for k in counts])
+
+
+def merge_ingest(wh: Warehouse, lines: DataFrame, now: dt.datetime) -> DataFrame:
+    """Merge every delivery into the raw tables (see ``merge_deliveries``); one result row per delivery date and kind."""
+    results = [row for delivery in merge_deliveries(wh, lines, now) for row in delivery.results]
     return wh.spark.createDataFrame(results, schemas.MERGE_RESULT)
 
 

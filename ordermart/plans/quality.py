@@ -8,8 +8,9 @@ declared for a layer and return one row per check.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import checks, suites
@@ -117,12 +118,12 @@ def staging_results(m: Models) -> DataFrame:
 
 
 def marts_results(fct: DataFrame | None, dim: DataFrame | None, kpis: DataFrame | None,
-                  as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+                  as_of: dt.date = DEFAULT_AS_OF, watched: Mapping[str, Observation] | None = None) -> DataFrame:
     """The mart checks of the given marts; those of a mart that is None are left out."""
     tables = {"marts.fct_orders": fct, "marts.dim_customers": dim, "marts.agg_daily_kpis": kpis}
     tables = {name: df for name, df in tables.items() if df is not None}
     suite = suites.marts_suite(as_of)
-    return suites.run_suite(suites.Suite(suite.name, tuple(c for c in suite.checks if c.table in tables)), tables)
+    return suites.run_suite(suites.Suite(suite.name, tuple(c for c in suite.checks if c.table in tables)), tables, watched)
 
 
 def suite_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -162,7 +162,7 @@ def full_refresh(spark: SparkSession, source_dir: str,
     d = jobs.refresh_raw(wh, lines, now)
     if d is None:
         return spark.createDataFrame([], "table_name string, batch_date date, row_count long")
-    frames = {name: wh.read(RAW_LAYER, name) for name in RAW_TABLE_NAMES}
+    frames = dict(zip(RAW_TABLE_NAMES, vars(jobs.read_raw_batch(wh)).values()))
     return _counts(spark, frames, "table_name").select(
         "table_name", F.lit(d).alias("batch_date"), "row_count")
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +37,7 @@ def build_session(master: str | None = None, app_name: str = "ordermart",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.scheduler.mode", "FAIR")
     for key, value in RECOMMENDED_SQL_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
@@ -79,3 +81,19 @@ def settle(frame: DataFrame, label: str) -> DataFrame:
     path = scratch_folder(frame.sparkSession, label)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark jobs at the same time and return their results by name.
+
+    Each runs in a thread and a scheduler pool of its own, so that small jobs fill the
+    cores that the last tasks of a large one leave idle. A failure stops no other task;
+    the first one is raised after all have ended.
+    """
+    def run(name: str, task: Callable[[], object]) -> object:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
+        return task()
+
+    with ThreadPoolExecutor(max(1, len(tasks))) as threads:
+        started = {name: threads.submit(run, name, task) for name, task in tasks.items()}
+    return {name: future.result() for name, future in started.items()}

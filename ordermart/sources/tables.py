@@ -19,6 +19,7 @@ TABLE_SCHEMAS = {
     "raw_customers": schemas.RAW_CUSTOMERS,
     "raw_products": schemas.RAW_PRODUCTS,
     "csv_lines": schemas.CSV_LINES,
+    "delivery_lines": schemas.CSV_LINES,
     "anomaly_log": schemas.ANOMALY_LOG,
     "ingest_runs": schemas.INGEST_RUNS,
 }

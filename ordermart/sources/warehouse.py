@@ -3,6 +3,7 @@
 Layout under one root folder (any Hadoop-compatible file system)::
 
     <root>/<layer>/<name>/v=<version>/   data of one published version
+    <root>/<layer>/<name>/v=<version>/part=<label>/   the same of a table kept in parts
     <root>/_commits/                     append-only publication records
     <root>/_removals/                    append-only records of removed versions
     <root>/monitoring/refused_lines/batch_date=<day>/   delivery lines that did not load
@@ -16,7 +17,11 @@ appending one commit record naming all of them. Readers resolve a table
 through the newest record that contains it. A write that fails part-way
 leaves no record, so readers keep seeing the previous version, and the
 tables of one record (say the three raw tables of a delivery) switch
-together. One writer per warehouse is assumed.
+together. One writer per warehouse is assumed; it may publish from several threads.
+
+**Parts.** A table may be kept in parts (months, days, or blocks of ids). A version then
+names a folder for each part, and a change writes only the parts it touches: the next
+version shares all others with the one before.
 
 **Retention.** ``remove_old_versions`` first records which versions are gone and
 then frees their storage, so no reader is offered a half-deleted version. It
@@ -31,11 +36,12 @@ storage's own lifecycle rules, and attached tables are never touched.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +54,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("batch_date", T.DateType()),
     T.StructField("run_id", T.StringType()),
+    T.StructField("parts", T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))),
 ])
 
 REMOVAL_SCHEMA = "layer string, name string, version string"
@@ -80,37 +87,65 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: set[str] = set()  # version folders made by this object
+        self._written: set[str] = set()  # folders of versions and parts made by this object
+        self._appending = threading.Lock()  # appends to one folder must not overlap
 
     # ------------------------------------------------------------ publishing
     def table_folder(self, layer: str, name: str, version: str) -> str:
         return f"{self.root}/{layer}/{name}/v={version}"
 
     def _commit(self, layer: str, version: str, paths: Mapping[str, str],
-                batch_date: dt.date | None = None, run_id: str | None = None) -> None:
+                batch_date: dt.date | None = None, run_id: str | None = None,
+                parts: Mapping[str, Mapping[str, str]] | None = None) -> None:
         record = self.spark.createDataFrame(
-            [(layer, version, dict(paths), dt.datetime.now(), batch_date, run_id)],
+            [(layer, version, dict(paths), dt.datetime.now(), batch_date, run_id, {n: dict(p) for n, p in (parts or {}).items()})],
             COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        with self._appending:
+            record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
 
     def publish(self, layer: str, tables: Mapping[str, DataFrame],
                 writers: Mapping[str, Writer] | None = None,
                 batch_date: dt.date | None = None, run_id: str | None = None,
-                unchanged: tuple[str, ...] = ()) -> str:
+                unchanged: tuple[str, ...] = (), parts: Mapping[str, Mapping[str, str]] | None = None,
+                version: str | None = None) -> str:
         """Write every table to a new version, then make them visible together.
 
-        The version also holds the ``unchanged`` tables as they are, without copying them.
+        The version also holds the ``unchanged`` tables as they are, without copying them,
+        and tables in ``parts``, whose folders ``write_parts`` returned for this ``version``.
         """
-        version = new_version()
-        paths = {name: self.current(layer, name)["tables"][name] for name in unchanged}
+        version = version or new_version()
+        paths, parts = {name: self.table_folder(layer, name, version) for name in parts or {}}, dict(parts or {})
+        if unchanged:
+            current = self.snapshot(layer)
+            paths |= {name: current[name]["tables"][name] for name in unchanged}
+            parts |= {name: held for name in unchanged if (held := parts_of(current[name], name)) is not None}
         for name, df in tables.items():
             path = self.table_folder(layer, name, version)
             self._written.add(path)
             (writers or {}).get(name, write_parquet)(df, path)
             paths[name] = path
-        self._commit(layer, version, paths, batch_date, run_id)
+        self._commit(layer, version, paths, batch_date, run_id, parts)
         return version
 
+    def write_parts(self, layer: str, name: str, version: str, rows: DataFrame, touched: Collection[str] | None = None,
+                    held: Mapping[str, str] | None = None, sort_by: tuple[str, ...] = ()) -> dict[str, str]:
+        """Write the touched parts of a table anew; the folders of all its parts in the new version.
+
+        ``rows`` has the table's columns and ``part``, the label of the part that a row
+        belongs to, and holds all rows of the ``touched`` parts (default: of the table). A
+        touched part without rows is gone; the other parts stay where ``held`` says.
+        """
+        path = self.table_folder(layer, name, version)
+        # Large parts are written by several tasks, small ones together by one.
+        (rows.hint("rebalance", "part").sortWithinPartitions("part", *sort_by)
+         .write.mode("errorifexists").partitionBy("part").parquet(path))
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        found = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder)
+        labels = [at.getPath().getName().removeprefix("part=") for at in found if at.isDirectory()]
+        written = {label: f"{path}/part={label}" for label in labels}
+        self._written |= set(written.values())
+        return {label: at for label, at in (held or {}).items() if touched is not None and label not in touched} | written
+
     def attach(self, layer: str, paths: Mapping[str, str],
                batch_date: dt.date | None = None) -> str:
         """Publish tables already stored elsewhere (for example an export)."""
@@ -133,6 +168,13 @@ class Warehouse:
             raise
         return rows[0] if rows else None
 
+    def snapshot(self, layer: str) -> dict[str, Row]:
+        """For every table of a layer the newest record that holds it, all as of one moment."""
+        records = self._read_or_empty(f"{self.root}/_commits", COMMIT_SCHEMA, "json").where(F.col("layer") == layer)
+        newest = records.select("*", F.explode(F.map_keys("tables")).alias("name")).groupBy("name").agg(
+            F.max_by(F.struct(*COMMIT_SCHEMA.fieldNames()), "version").alias("record"))
+        return {r["name"]: r["record"] for r in newest.collect()}
+
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The newest published version of a table, with its declared schema."""
         rec = self.current(layer, name)
@@ -140,14 +182,19 @@ class Warehouse:
             raise FileNotFoundError(f"no published version of {layer}.{name} in {self.root}")
         return self.read_version(rec, name, schema)
 
-    def read_version(self, rec, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """A table as one publication record holds it."""
-        schema = schema or _declared_schema(rec["layer"], name)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(rec["tables"][name])
-        return df.select(*schema.fieldNames()) if schema is not None else df
+    def read_version(self, rec, name: str, schema: T.StructType | None = None,
+                     only: Collection[str] | None = None) -> DataFrame:
+        """A table as one publication record holds it, or ``only`` some of its parts."""
+        parts = parts_of(rec, name)
+        paths = [rec["tables"][name]] if parts is None else [at for label, at in parts.items() if only is None or label in only]
+        return self.read_folders(paths, schema or _declared_schema(rec["layer"], name))
+
+    def read_folders(self, paths: list[str], schema: T.StructType | None) -> DataFrame:
+        if schema is None:
+            return self.spark.read.parquet(*paths)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
     # ------------------------------------------------------------- retention
     def versions(self, layer: str, name: str) -> list:
@@ -161,17 +208,20 @@ class Warehouse:
         """Keep the newest ``keep`` versions of each table; returns how many were removed."""
         if keep < 1:
             raise ValueError("at least the current version must stay")
-        kept, old = set(), []
+        kept, old, unused = set(), [], set()
         for name in names:
             for place, rec in enumerate(self.versions(layer, name)):
+                parts = parts_of(rec, name)
+                folders = {rec["tables"][name]} if parts is None else set(parts.values())
                 if place < keep:
-                    kept.add(rec["tables"][name])
+                    kept |= folders
                 else:
-                    old.append((name, rec["version"], rec["tables"][name]))
+                    old.append((layer, name, rec["version"]))
+                    unused |= folders
         if old:
-            self.spark.createDataFrame([(layer, name, version) for name, version, _ in old], REMOVAL_SCHEMA) \
-                .coalesce(1).write.mode("append").json(f"{self.root}/_removals")
-        for path in {path for *_, path in old} & self._written - kept:
+            with self._appending:
+                self.spark.createDataFrame(old, REMOVAL_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_removals")
+        for path in unused & self._written - kept:
             folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
             self._written.discard(path)
@@ -214,11 +264,12 @@ class Warehouse:
         rewritten: the new rows land in new files of the log folder.
         """
         schema = LOG_SCHEMAS[name]
-        top = self.read_log(name).agg(F.max("id").alias("m")).collect()[0]["m"] or 0
-        w = Window.orderBy(*order_by)
-        numbered = rows.withColumn("id", F.lit(top).cast("long") + F.row_number().over(w))
-        out = numbered.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-        out.write.mode("append").parquet(self.log_folder(name))
+        with self._appending:
+            top = self.read_log(name).agg(F.max("id").alias("m")).collect()[0]["m"] or 0
+            w = Window.orderBy(*order_by)
+            numbered = rows.withColumn("id", F.lit(top).cast("long") + F.row_number().over(w))
+            out = numbered.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+            out.write.mode("append").parquet(self.log_folder(name))
         return self.read_log(name).where(F.col("id") > F.lit(top))
 
     # ------------------------------------------------- validation history
@@ -244,6 +295,11 @@ class Warehouse:
         return df.select(*names)
 
 
+def parts_of(rec, name: str) -> dict[str, str] | None:
+    """The folders of a table's parts in a publication record; None for a table without parts."""
+    return (rec["parts"] or {}).get(name)
+
+
 def _declared_schema(layer: str, name: str) -> T.StructType | None:
     if layer == RAW_LAYER:
         return schemas.RAW_SCHEMAS.get(name)
@@ -254,24 +310,60 @@ def _declared_schema(layer: str, name: str) -> T.StructType | None:
 
 # ------------------------------------------------------------ fact layout
 FACT_BLOOM_COLUMN = "customer_id"
+#: Bits of the curve for the order day and the customer, and the sampled orders that set their bounds.
+DAY_BITS, CUSTOMER_BITS, SAMPLE_ORDERS = 6, 4, 4_096
+#: Boxes of the curve that are written together, as powers of two.
+FILE_BITS = 4
+#: Rows of a Parquet page, the smallest unit that a lookup can skip.
+PAGE_ROWS = 1_000
+
+
+def _place(value: Column, sample: list, bits: int) -> Column:
+    """Which of ``2 ** bits`` ranges, about equally frequent in the sample, a value lies in; 0 for NULL."""
+    bounds = {sample[i * len(sample) >> bits] for i in range(1, 1 << bits)} if sample else set()
+    place = F.lit(0)
+    for bound in sorted(bounds):
+        place = place + F.when(value >= F.lit(bound), 1).otherwise(0)
+    return place
 
 
-def write_fact(fct: DataFrame, path: str) -> None:
+def lookup_curve(orders: DataFrame) -> Column:
+    """A curve through order days and customers: rows close on it are close in both.
+
+    It takes one bit of each in turn, so a range of the curve is a box of days and customers.
+    ``orders`` is sampled for the bounds of the boxes only; any rows may be put on the curve.
+    """
+    sample = orders.orderBy(F.xxhash64("order_id")).limit(SAMPLE_ORDERS).select("order_date_day", "customer_id").collect()
+    dimensions = [(_place(F.col(name), sorted(r[name] for r in sample if r[name] is not None), bits), bits)
+                  for name, bits in (("order_date_day", DAY_BITS), ("customer_id", CUSTOMER_BITS))]
+    curve, free = F.lit(0), DAY_BITS + CUSTOMER_BITS
+    for level in range(1, max(DAY_BITS, CUSTOMER_BITS) + 1):
+        for place, bits in dimensions:
+            if level <= bits:
+                free -= 1
+                curve = curve + F.shiftleft(F.shiftright(place, bits - level).bitwiseAND(F.lit(1)), free)
+    return curve
+
+
+def write_fact(fct: DataFrame, path: str, orders: DataFrame | None = None,
+               watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Store the order fact laid out for lookups by day, status and customer.
 
-    * One directory per order day, so a day lookup lists and reads only
-      that directory (the NULL day gets its own directory).
-    * Rows are range-partitioned on (day, status, customer, order) and sorted the
-      same way inside each file, so Parquet row-group statistics skip
-      other statuses and customers; a busy day spreads over several files
-      instead of landing in one task.
-    * A Parquet bloom filter on customer_id lets a customer lookup skip row
-      groups whose min/max range happens to span the id.
+    Rows are sorted by status, then along a curve through days and customers, then by
+    customer. Files, row groups and pages therefore hold few values of each, and Parquet's
+    statistics skip most of them for a filter on any of the three; a bloom filter helps with
+    customers. Stretches of the curve are dealt over files by their measured size, so a busy
+    day or a large account spreads over several; a sort of the whole table would run the
+    fact's joins once more to sample them.
+
+    ``orders`` (default the fact itself) has the order days and customers to set the curve
+    by; the staged orders spare a second run of the fact's joins. ``watch`` is applied to
+    the rows as they are written.
     """
-    keys = ["order_date_day", "status", "customer_id", "order_id"]
-    (fct.repartitionByRange(*keys)
-     .sortWithinPartitions(*keys)
+    laid_out = fct.withColumn("_curve", lookup_curve(fct if orders is None else orders)).withColumn("_stretch", F.shiftright("_curve", FILE_BITS))
+    keys = ["status", "_curve", "customer_id", "order_date_day"]
+    (watch(laid_out.hint("rebalance", "status", "_stretch").sortWithinPartitions(*keys).drop("_curve", "_stretch"))
      .write.mode("errorifexists")
      .option(f"parquet.bloom.filter.enabled#{FACT_BLOOM_COLUMN}", "true")
-     .partitionBy("order_date_day")
+     .option("parquet.page.row.count.limit", PAGE_ROWS)
      .parquet(path))

@@ -118,12 +118,35 @@ def test_validation_history_replaces_only_its_run(spark, tmp_root):
     assert got == {("r1", True), ("r2", False)}
 
 
-def test_fact_layout_preserves_rows(spark):
+def rows_read(df):
+    """Result rows, and the rows that the table scan behind them handed on after skipping pages, row groups and files."""
+    found = df.collect()
+    scans, waiting = 0, [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(i) for i in range(node.children().size())]
+        if "AdaptiveSparkPlan" in node.nodeName():
+            waiting.append(node.executedPlan())
+        if node.nodeName().startswith("Scan"):
+            scans += node.metrics().apply("numOutputRows").value()
+    return found, scans
+
+
+def test_each_lookup_reads_a_part_of_the_fact(spark):
+    src = data_dir("sf0.01")
+    stored, fact = storage.fact_lookup(spark, src), models.fct_orders(spark, src).persist()
+    assert_same_rows(spark_rows(stored), spark_rows(fact))
+    whole = fact.count()
+    busy = fact.groupBy("customer_id").count().where("count between 5 and 20").orderBy("customer_id").first()[0]
+    for condition, share in ((f"customer_id = '{busy}'", 0.5), ("order_date_day = date'2026-06-27'", 0.5), ("status = 'cancelled'", 0.5)):
+        found, read = rows_read(stored.where(condition))
+        assert 0 < len(found) == fact.where(condition).count() <= read < share * whole, condition
+    fact.unpersist()
+
+
+def test_fact_layout_keeps_odd_rows(spark):
     src = data_dir("odd")
-    stored = storage.fact_lookup(spark, src)
-    assert_same_rows(spark_rows(stored), spark_rows(models.fct_orders(spark, src)))
-    plan = storage.day_orders_lookup(spark, src)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(order_date_day" in plan
+    assert_same_rows(spark_rows(storage.fact_lookup(spark, src)), spark_rows(models.fct_orders(spark, src)))
 
 
 def test_transform_rerun_equals_single_run(spark):
