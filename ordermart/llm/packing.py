@@ -54,7 +54,7 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -73,11 +73,18 @@ class WordEncoder:
         return [self.words[w] for w in words]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text."""
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        """The ids of each text. One that holds a token such as an end mark is encoded whole, as that token may cut words."""
+        texts = texts.cast(pa.large_string())
+        marked = np.zeros(len(texts), bool)
+        for token in self.added:
+            marked |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         ids, order, bounds = self.encode_words(words.dictionary.to_pylist()), words.indices.to_numpy(), split.offsets.to_pylist()
-        return [b"".join([ids[i] for i in order[a:b].tolist()]) for a, b in zip(bounds, bounds[1:])]
+        found = [b"".join([ids[i] for i in order[a:b].tolist()]) for a, b in zip(bounds, bounds[1:])]
+        for i in np.flatnonzero(marked):
+            found[i] = array("I", self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids).tobytes()
+        return found
 
 
 @cache

@@ -113,6 +113,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     """Train on a sample of the labelled documents outside the held-out fold."""
     marked = labels.where(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD))
     sample = class_sample(marked, "toxic", "doc_id", per_class).select(F.col("doc_id").alias("label_id"), "toxic")
+    docs = docs.select("doc_id", "text")
     texts = docs.join(F.broadcast(sample), docs["doc_id"] == sample["label_id"]).select(F.col("toxic").alias("doc_id"), "text")
     rows = map_texts(texts, lambda ts: [[sorted({term(w) for w in words(t)} - {""}) for t in ts]], "terms array<string>").toArrow()
     parts: dict[int, list[set[str]]] = {0: [], 1: []}

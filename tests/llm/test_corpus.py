@@ -80,7 +80,7 @@ def test_word_encoder_equals_the_tokenizer(spark):
     texts = [r.text or "" for r in spark.read.parquet(f"{data_dir('odd')}/documents.parquet").collect()]
     texts += ["", " ", "ΣΑΣ it's 123 İx", "a\x1cb　c\x85d é don't!!", "<|endoftext|> <|startoftext|>", "a" * 5000]
     tokenizer = Tokenizer.from_file(WORDS)
-    tokenizer.encode_special_tokens = True
+    texts += ["a <|endoftext|> b", "a<|endoftext|>b  <|startoftext|>", "<|endoftext|"]
     expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [list(array("I", ids)) for ids in packing.WordEncoder(WORDS).encode(pa.array(texts))] == expected
 

@@ -24,7 +24,7 @@ def test_toxicity_finds_gapped_and_inserted_letters(spark, documents, odd_docume
         rows.append((i, " ".join(words)))
         marks.append((i, int(toxic)))
     docs, labels = documents(rows), spark.createDataFrame(marks, "doc_id long, toxic int")
-    machine = toxicity.fit(docs, labels)
+    machine = toxicity.fit(docs.withColumn("toxic", docs["size"]).withColumn("label_id", docs["size"]), labels)
     scores = {r.doc_id: r.score for r in toxicity.score_texts(docs, machine).collect()}
     assert all((scores[i] >= toxicity.THRESHOLD) == bool(t) for i, t in marks)
     tricks = ["blorfxnik", "b l o r f n i k", "blorf-nik", "GRUMWAZZLE!", "grumwaazzle"]
@@ -39,7 +39,7 @@ def test_quality_ranks_clean_text_above_junk(spark, documents, odd_documents, no
     rows = [(i, sentence(i) + "." if i % 3 else " ".join(w + "%$" for w in sentence(i).split())) for i in range(300)]
     docs = documents(rows)
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(200)], "doc_id long, quality int")
-    ranking = quality.fit(docs, labels)
+    ranking = quality.fit(docs.withColumn("quality", docs["size"]).withColumn("label_id", docs["size"]), labels)
     scores = {r.doc_id: r.score for r in quality.score_documents(docs, ranking).collect()}
     assert all((scores[i] >= quality.THRESHOLD) == (i % 3 > 0) for i in range(200, 300))
     odd = quality.score_documents(odd_documents, ranking).collect()
