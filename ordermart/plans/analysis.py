@@ -48,6 +48,29 @@ def duplicate_order_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return versions.select("order_id", "loaded_at", "status", "version", "copies", (statuses("first") != statuses("last")).alias("status_changed"))
 
 
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported revenue of each order day, split by where it comes from.
+
+    ``order_revenue`` is what the orders earned by their latest version, ``repeat_revenue``
+    what further rows of the same orders added, and ``join_revenue`` what repeated customer
+    and product rows added by multiplying orders. The three add up to ``reported_revenue``.
+    """
+    m = build_models(spark, source_dir)
+    latest = m.stg_orders.groupBy("order_id").agg(F.max(F.struct("loaded_at", "order_date", "status", "amount")).alias("row")).select("row.*")
+
+    def earned(rows: DataFrame, date: str, amount: F.Column, part: str) -> DataFrame:
+        parts = ("reported", "staged", "orders")
+        return rows.groupBy(F.col(date).cast("date").alias("date")).agg(F.sum(amount).alias("amount")).select(
+            "date", *(F.when(F.lit(p == part), F.col("amount")).alias(p) for p in parts))
+
+    completed = F.when(F.col("status") == "completed", F.col("amount"))
+    daily = earned(m.fct_orders, "order_date_day", F.col("revenue"), "reported").unionAll(
+        earned(m.stg_orders, "order_date", completed, "staged")).unionAll(earned(latest, "order_date", completed, "orders"))
+    reported, staged, orders = (F.coalesce(F.sum(p), F.lit(0)) for p in ("reported", "staged", "orders"))
+    return daily.groupBy("date").agg(*(value.cast("decimal(20,2)").alias(name) for name, value in {
+        "reported_revenue": reported, "order_revenue": orders, "repeat_revenue": staged - orders, "join_revenue": reported - staged}.items()))
+
+
 def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly orders, units, completed revenue and refunds per product category.
 
@@ -124,3 +147,16 @@ select date, 'orders_drift', total_orders, orders_7d_avg, 1 from k where abs(tot
 union all
 select date + 1, 'no_orders', 0, null, days from n where days > 0
 """
+
+REVENUE_RECONCILIATION_SQL = f"""
+with o as ({staging.STG_ORDERS_SQL}),
+k as (select date, total_revenue from ({marts.AGG_DAILY_KPIS_SQL}) x),
+c as (select * from o qualify row_number() over (partition by order_id order by loaded_at desc nulls last, order_date desc nulls last,
+        status desc nulls last, amount desc nulls last) = 1),
+s as (select order_date_day as date, sum(amount) as v from o where status = 'completed' group by all),
+l as (select order_date_day as date, sum(amount) as v from c where status = 'completed' group by all)
+select k.date, k.total_revenue as reported_revenue, cast(coalesce(l.v, 0) as decimal(20,2)) as order_revenue,
+       cast(coalesce(s.v, 0) - coalesce(l.v, 0) as decimal(20,2)) as repeat_revenue,
+       cast(k.total_revenue - coalesce(s.v, 0) as decimal(20,2)) as join_revenue
+from k left join s on k.date is not distinct from s.date left join l on k.date is not distinct from l.date
+"""

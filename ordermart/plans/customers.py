@@ -35,6 +35,33 @@ def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.withColumn("lifetime_value", F.sum("revenue").over(so_far).cast("decimal(20,2)"))
 
 
+#: Spans of active customers, in days with orders.
+ACTIVE_SPANS = (7, 30, 90)
+
+
+def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers over the latest 7, 30 and 90 days with orders, for every such day.
+
+    Within a span a customer counts on its latest day only. So each of a customer's days
+    counts from then until the customer's next day, or until the span has moved past it: one
+    up and one down on the calendar, whatever the length of the span. Their running sum is the
+    exact count, and no customer is compared with another or held in a set.
+    """
+    orders = staging.stage_orders(read_source_table(spark, source_dir, "raw_orders")).where("order_date_day is not null")
+    # One row per calendar day, so this table and its windows are small.
+    days = orders.select(F.col("order_date_day").alias("date")).distinct().withColumn("day", F.row_number().over(Window.orderBy("date")))
+    seen = orders.where("customer_id is not null").select("customer_id", F.col("order_date_day").alias("date")).distinct().join(F.broadcast(days), "date")
+    after = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    names = [f"customers_{span}" for span in ACTIVE_SPANS]
+    until = seen.select("day", *(F.least(F.col("day") + span, after).alias(name) for span, name in zip(ACTIVE_SPANS, names)))
+    steps = F.array(
+        F.struct(F.col("day"), *(F.lit(1).alias(name) for name in names)),
+        *(F.struct(F.col(ends).alias("day"), *(F.lit(-1 if name == ends else 0).alias(name) for name in names)) for ends in names))
+    changes = until.select(F.inline(steps)).groupBy("day").agg(*(F.sum(name).alias(name) for name in names))
+    so_far = Window.orderBy("day")
+    return days.join(changes, "day", "left").select("date", *(F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in names))
+
+
 def customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The person behind each customer id: ids that share an e-mail address, directly or through others, are one.
 
@@ -105,3 +132,12 @@ select arg_min(id, (detected_at, id)), table_name, check_name, min(detected_at),
         and p.table_name is not distinct from r.table_name and p.check_name is not distinct from r.check_name) as recovered_at, count(*)
 from r where failed group by table_name, check_name, passes
 """
+
+ACTIVE_CUSTOMERS_SQL = f"""
+with o as (select distinct order_date_day as date, customer_id from ({staging.STG_ORDERS_SQL}) s where order_date_day is not null),
+d as (select date, row_number() over (order by date) as day from (select distinct date from o) x),
+seen as (select day, customer_id from o join d using (date))
+select d.date, count(distinct customer_id) filter (where s.day > d.day - 7) as customers_7,
+       count(distinct customer_id) filter (where s.day > d.day - 30) as customers_30, count(distinct customer_id) as customers_90
+from d join seen s on s.day <= d.day and s.day > d.day - 90 group by d.date
+"""

@@ -55,8 +55,6 @@ NIGHTLY_LOAD_TIME = dt.datetime(2026, 7, 1, 2, 0, 0)
 DEFAULT_RUN_ID = "scheduled__2026-07-01T02:00:00+00:00"
 INGEST_DAG_ID = "ingest_orders"
 
-RAW_LABELS = {"raw_orders": "raw.orders", "raw_customers": "raw.customers",
-              "raw_products": "raw.products"}
 TABLE_ORDER = [
     "raw.orders", "raw.customers", "raw.products",
     "staging.stg_orders", "staging.stg_customers", "staging.stg_products",

@@ -21,6 +21,7 @@ from ordermart.sources.tables import read_present_columns, read_source_table
 
 # The day the nightly transform checks recent revenue against.
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
+RAW_LABELS = {"raw_orders": "raw.orders", "raw_customers": "raw.customers", "raw_products": "raw.products"}
 
 
 def _orders(spark, source_dir):
@@ -132,8 +133,9 @@ def suite_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def suite_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 18 checks of the raw tables."""
-    return sources_results(build_models(spark, source_dir))
+    """The 18 checks of the raw tables; a column that a table's files lack fails its checks."""
+    return suites.run_suite(suites.sources_suite(), {
+        label: read_present_columns(spark, source_dir, name) for name, label in RAW_LABELS.items()})
 
 
 def suite_staging(spark: SparkSession, source_dir: str) -> DataFrame:

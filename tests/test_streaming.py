@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -49,3 +50,15 @@ def test_stream_reads_tables_stored_as_a_file_or_a_folder(spark, tmp_root, parts
             spark.read.parquet(f"{source}/{name}.parquet").repartition(parts).write.parquet(f"{tmp_root}/{name}.parquet")
     streamed = streams.streaming_daily_kpis(spark, tmp_root if parts else source)
     assert_same_rows(spark_rows(streamed), spark_rows(models.agg_daily_kpis(spark, source)))
+
+
+def test_orders_land_in_load_order(spark, tmp_root):
+    orders = read_source_table(spark, data_dir("sf0.001"), "raw_orders").repartition(3)
+    streams.land_in_load_order(orders, f"{tmp_root}/landing")
+    files = sorted(glob.glob(f"{tmp_root}/landing/*.parquet"), key=os.path.getmtime)
+    nights = [[r[0] for r in spark.read.parquet(f).select(F.to_date("loaded_at")).distinct().collect()] for f in files]
+    spans = [(min(n), max(n)) for n in nights if n]
+    assert len({last for _, last in spans}) == streams.LANDINGS
+    # Files of one step cover the same nights; those of the next only later ones.
+    assert all(a[1] < b[0] or abs(i - j) < 3 for i, a in enumerate(spans) for j, b in enumerate(spans) if i < j)
+    assert_same_rows(spark_rows(spark.read.schema(schemas.RAW_ORDERS).parquet(f"{tmp_root}/landing")), spark_rows(orders))
