@@ -88,13 +88,14 @@ def find_boundaries(keys: DataFrame, shards: int, tolerance: float) -> list[tupl
 def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:
     """``(row, shard, slot)`` for every row of ``docs``; ``row`` holds its columns, whatever their names.
 
-    A row weighs the UTF-8 bytes of its text plus 1; a null text has no bytes. Slots
+    A row weighs the UTF-8 bytes of its text plus 1; a null text is an empty one. Rows of
+    equal texts share a shard, unless a boundary has to cut a large group of them. Slots
     count from 0 in each shard without gaps, in an order that does not depend on the
     source or age of a document. No rows give no rows.
     """
     cells = shuffle_width(docs.sparkSession)
     keyed = docs.select(
-        F.struct(*docs.columns).alias("row"), "doc_id", _hash("text").alias("text_key"), _hash("doc_id", F.lit("id")).alias("id_key"),
+        F.struct(*docs.columns).alias("row"), "doc_id", _hash(F.coalesce("text", F.lit(""))).alias("text_key"), _hash("doc_id", F.lit("id")).alias("id_key"),
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"))
     keys = settle(keyed.select("text_key", "id_key", "size"), "shard-keys")
     boundaries = find_boundaries(keys, shards, tolerance)

@@ -51,13 +51,14 @@ def term(word: str) -> str:
 def toxic_terms(toxic: list[set[str]], clean: Counter) -> list[str]:
     """Terms that toxic documents share more often than chance explains.
 
-    Copies of one document, told by their longest uncommon term, count once. A term counts if
+    Copies of one document, told by their longest uncommon term (or all their terms, if
+    none is uncommon), count once. A term counts if
     fewer than one such term would be expected by chance among all terms; where a
     document has none, the term that explains most of such documents joins.
     """
     spread = Counter(t for terms in toxic for t in terms)
     telling = [[t for t in terms if spread[t] <= max(3, len(toxic) // 10)] for terms in toxic]
-    toxic = list({max(own, key=lambda w: (len(w), w), default=""): terms for own, terms in zip(telling, toxic)}.values())
+    toxic = list({max(own, key=lambda w: (len(w), w)) if own else frozenset(terms): terms for own, terms in zip(telling, toxic)}.values())
     found = Counter(t for terms in toxic for t in terms)
     share = len(toxic) / (len(toxic) + clean[""])
     least = max(3, math.ceil(math.log(max(2, len(found))) / -math.log(share)))

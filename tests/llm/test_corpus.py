@@ -73,6 +73,8 @@ def test_shards_are_even_and_slots_have_no_gaps(documents):
 
 def test_shards_of_odd_rows(odd_documents, no_documents):
     assert shards.shard_documents(odd_documents).count() == 8
+    empty = {r.shard for r in shards.shard_documents(odd_documents).where("coalesce(row.text, '') = ''").collect()}
+    assert len(empty) == 1
     assert shards.shard_documents(no_documents).count() == 0
 
 

@@ -35,6 +35,20 @@ def test_toxicity_finds_gapped_and_inserted_letters(spark, documents, odd_docume
     assert toxicity.fit(docs, labels.limit(0)) is None
 
 
+def test_toxicity_is_learned_from_a_small_vocabulary(spark, documents):
+    draw = random.Random(2)
+    vocabulary = sorted(set(sentence(1, 200).split()))[:100]
+    rows = []
+    for i in range(600):
+        words = draw.choices(vocabulary, k=40)
+        if i % 2:
+            words.insert(draw.randrange(40), draw.choice(INSULTS))
+        rows.append((i, " ".join(words)))
+    docs, labels = documents(rows), spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score >= toxicity.THRESHOLD for r in toxicity.score_texts(docs, toxicity.fit(docs, labels)).collect()}
+    assert found == {i: bool(i % 2) for i in range(600)}
+
+
 def test_quality_ranks_clean_text_above_junk(spark, documents, odd_documents, no_documents):
     rows = [(i, sentence(i) + "." if i % 3 else " ".join(w + "%$" for w in sentence(i).split())) for i in range(300)]
     docs = documents(rows)
