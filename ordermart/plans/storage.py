@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from ordermart.functions.moments import stamp
 from ordermart.operators import checks, marts, reports
 from ordermart.plans import jobs, quality
-from ordermart.plans.models import models_from_raw
+from ordermart.plans.models import build_models, models_from_raw
 from ordermart.sources.tables import read_source_table
-from ordermart.sources.warehouse import MART_LAYER, RAW_LAYER, RAW_TABLE_NAMES, Warehouse, write_fact
+from ordermart.sources.warehouse import MART_LAYER, RAW_LAYER, RAW_TABLE_NAMES, Warehouse
 from ordermart.schemas import MART_SCHEMAS
 from ordermart.session import scratch_folder
 
@@ -81,34 +81,33 @@ def agg_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.newest_first(_stored_mart(spark, source_dir, "agg_daily_kpis"))
 
 
-def _stored_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact laid out for lookups and read it back whole.
+
+    Filters on order day, customer or status then read a part of it. The lookups below
+    serve a source folder without a warehouse, and store nothing.
+    """
     wh = jobs.warehouse_from_source(spark, source_dir, "fact", logs=())
     m = models_from_raw(jobs.read_raw_batch(wh))
-    wh.publish(MART_LAYER, {"fct_orders": m.fct_orders}, {"fct_orders": write_fact})
-    return wh.read(MART_LAYER, "fct_orders")
-
-
-def fact_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the fact laid out for lookups and read it back whole."""
-    return _stored_fact(spark, source_dir)
+    return jobs.build_mart(wh, m, "fct_orders")
 
 
 def customer_orders_lookup(spark: SparkSession, source_dir: str,
                            customer_id: str = LOOKUP_CUSTOMER) -> DataFrame:
-    """Fact rows of one customer from the stored fact."""
-    return _stored_fact(spark, source_dir).where(F.col("customer_id") == customer_id)
+    """Fact rows of one customer; only that customer's orders are read and joined."""
+    return build_models(spark, source_dir).fct_orders.where(F.col("customer_id") == customer_id)
 
 
 def day_orders_lookup(spark: SparkSession, source_dir: str,
                       day: dt.date = LOOKUP_DAY) -> DataFrame:
-    """Fact rows of one order day (reads one day directory)."""
-    return _stored_fact(spark, source_dir).where(F.col("order_date_day") == F.lit(day))
+    """Fact rows of one order day."""
+    return build_models(spark, source_dir).fct_orders.where(F.col("order_date_day") == F.lit(day))
 
 
 def status_orders_lookup(spark: SparkSession, source_dir: str,
                          status: str = LOOKUP_STATUS) -> DataFrame:
     """Fact rows with one status."""
-    return _stored_fact(spark, source_dir).where(F.col("status") == status)
+    return build_models(spark, source_dir).fct_orders.where(F.col("status") == status)
 
 
 def anomaly_log_append(spark: SparkSession, source_dir: str,

@@ -144,6 +144,16 @@ def test_each_lookup_reads_a_part_of_the_fact(spark):
     fact.unpersist()
 
 
+@pytest.mark.parametrize("lookup, condition", [
+    (storage.customer_orders_lookup, "customer_id = 'CUST-00042'"), (storage.day_orders_lookup, "order_date_day = date'2026-06-27'"),
+    (storage.status_orders_lookup, "status = 'cancelled'")])
+def test_lookups_without_a_warehouse(spark, lookup, condition):
+    src = data_dir("sf0.001")
+    expected = spark_rows(models.fct_orders(spark, src).persist().where(condition))
+    assert expected
+    assert_same_rows(spark_rows(lookup(spark, src)), expected)
+
+
 def test_fact_layout_keeps_odd_rows(spark):
     src = data_dir("odd")
     assert_same_rows(spark_rows(storage.fact_lookup(spark, src)), spark_rows(models.fct_orders(spark, src)))
