@@ -88,12 +88,12 @@ def fit(positive: list[str], negative: list[str], landmarks: list[str], cost: fl
     maps = np.zeros((DIMENSIONS, len(landmarks)), dtype=np.float32)
     for rows, codes, weight in _triples(landmarks):
         np.add.at(maps, (codes, rows[:, None]), np.broadcast_to(weight, codes.shape))
-    gram = project(landmarks, maps).astype(np.float64)
+    gram = project(landmarks, maps, 32).astype(np.float64)
     values, vectors = np.linalg.eigh((gram + gram.T) / 2)
     keep = values > 1e-4 * values.max()
     whiten = vectors[:, keep] / np.sqrt(values[keep])
     terms = [f"^{t[:WINDOW]}$" for t in [*positive, *negative]]
-    x = np.hstack([project(terms, maps, 256) @ whiten, np.ones((len(terms), 1))])
+    x = np.hstack([project(terms, maps, 32) @ whiten, np.ones((len(terms), 1))])
     y = np.where(np.arange(len(terms)) < len(positive), 1.0, -1.0)
     share = np.where(y > 0, len(terms) / (2 * len(positive)), len(terms) / (2 * max(1, len(negative))))
     w, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1])

@@ -32,6 +32,8 @@ THRESHOLD = 0.3
 #: thousands of chances to look toxic; between the two, at most this share of clean ones may reach it.
 MARGINS, CLEAN_SHARE = (0.25, 0.8), 0.002
 LANDMARKS = 256
+#: Terms whose decision values are computed together in training.
+POOL_STEP = 4_096
 TRAINING_ROUNDS = 4
 #: Terms whose value a task remembers.
 REMEMBERED = 500_000
@@ -102,7 +104,8 @@ def train(toxic: list[set[str]], clean: list[set[str]]) -> string_kernel.KernelM
         chosen = [positive[i] for i in draw.permutation(len(positive))[:LANDMARKS // 2]] + worst[:LANDMARKS // 4]
         chosen += [negative[i] for i in draw.permutation(len(negative))[:LANDMARKS - len(chosen)]]
         machine = string_kernel.fit(positive, negative, list(dict.fromkeys(chosen)))
-        values = machine.decide(pool)
+        # A stretch at a time, as the kernel's features of all terms together would fill the driver.
+        values = np.concatenate([machine.decide(pool[i:i + POOL_STEP]) for i in range(0, len(pool), POOL_STEP)])
         worst = [pool[i] for i in np.argsort(-values, kind="stable")[:3000]]
     value = dict(zip(pool, values.tolist()))
     reached = np.quantile([max(map(value.__getitem__, terms), default=-1.0) for terms in clean], 1 - CLEAN_SHARE)
@@ -118,8 +121,9 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     texts = docs.join(F.broadcast(sample), docs["doc_id"] == sample["label_id"]).select(F.col("toxic").alias("doc_id"), "text")
     rows = map_texts(texts, lambda ts: [[sorted({term(w) for w in words(t)} - {""}) for t in ts]], "terms array<string>").toArrow()
     parts: dict[int, list[set[str]]] = {0: [], 1: []}
+    shared: dict[str, str] = {}  # one string for each term, however many documents hold it
     for label, terms in zip(rows.column(0).to_pylist(), rows.column(1)):
-        parts[label].append(set(terms.as_py()))
+        parts[label].append({shared.setdefault(t, t) for t in terms.as_py()})
     return train(parts[1], parts[0])
 
 
