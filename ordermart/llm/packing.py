@@ -2,10 +2,10 @@
 
 Documents are encoded once and only cut when longer than a sequence. Pieces are
 dealt at random into blocks of bounded size; each block is packed by itself, so at
-most about one sequence per block is left underfull. In a block, a best-fit start is improved by local
-search: documents are moved, exchanged one for one, or two for one, from the
-emptiest sequence to others. Every step raises the sum of squared fills, which ends
-in sequences running empty.
+most about one sequence per block is left underfull. In a block, sequences are filled
+in the order of the documents and then improved by local search: documents are moved,
+exchanged one for one, or two for one, from the emptiest sequence to others. Every
+step raises the sum of squared fills, which ends in sequences running empty.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ import os
 import unicodedata
 import zlib
 from array import array
-from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -35,6 +34,8 @@ END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Pieces packed together in one block.
 BLOCK_PIECES = 8192
+#: Bins that the local search looks at first, a stretch at a time.
+STRETCH_BINS = 64
 #: How the tokenizer cuts a lower-cased word before it merges letters.
 PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 #: Words and word parts whose ids a worker remembers.
@@ -129,75 +130,112 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
 
 
 class Bins:
-    """Sequences under construction: their pieces and free room."""
+    """Sequences under construction: the bin of each piece and the free room of each bin.
+
+    Pieces first fill one bin after the other in the order given. The local search then
+    takes the emptiest bin and moves one or two of its pieces to another underfull bin,
+    for nothing or for one piece in return, always by the exchange that raises the sum of
+    squared fills most. Bins run empty one by one; it ends when they cannot be fewer or no
+    exchange is left.
+    """
 
     def __init__(self, lengths: list[int], capacity: int):
-        self.lengths, self.capacity = lengths, capacity
-        self.pieces: list[list[int]] = []
-        self.free: list[int] = []
-        self.by_free: list[tuple[int, int]] = []  # (free, bin) of underfull bins, ascending
-
-    def change(self, b: int, add: tuple[int, ...] = (), drop: tuple[int, ...] = ()) -> None:
-        if 0 < self.free[b] < self.capacity:
-            del self.by_free[bisect_left(self.by_free, (self.free[b], b))]
-        for i in drop:
-            self.pieces[b].remove(i)
-        self.pieces[b].extend(add)
-        self.free[b] += sum(self.lengths[i] for i in drop) - sum(self.lengths[i] for i in add)
-        if 0 < self.free[b] < self.capacity:
-            insort(self.by_free, (self.free[b], b))
-
-    def best_fit(self) -> None:
-        """Longest pieces first, each into the fullest bin that has room."""
-        for i in sorted(range(len(self.lengths)), key=lambda i: -self.lengths[i]):
-            at = bisect_left(self.by_free, (self.lengths[i], -1))
-            if at < len(self.by_free):
-                self.change(self.by_free[at][1], add=(i,))
-            else:
-                self.pieces.append([])
-                self.free.append(self.capacity)
-                self.change(len(self.pieces) - 1, add=(i,))
-
-    def improve(self, donor: int) -> bool:
-        """Move pieces of ``donor`` into another bin so that this one gets fuller, if any step does."""
-        size = self.lengths
-        own = sorted(self.pieces[donor], key=lambda i: -size[i])
-        pairs = [(i, j) for n, i in enumerate(own[:16]) for j in own[n + 1:16]]
-        for free, b in reversed(self.by_free):
-            if b == donor:
-                continue
-            for i in own:  # a move
-                if size[i] <= free:
-                    self.change(b, add=(i,))
-                    self.change(donor, drop=(i,))
-                    return True
-            for back in self.pieces[b]:
-                for out in [*((i,) for i in own), *pairs]:  # one for one, two for one
-                    gain = sum(size[i] for i in out) - size[back]
-                    if 0 < gain <= free:
-                        self.change(b, add=out, drop=(back,))
-                        self.change(donor, add=(back,), drop=out)
-                        return True
-        return False
+        self.size, self.capacity = np.array(lengths, np.int64), capacity
+        self.home = np.zeros(len(lengths), np.int64)
+        fill = number = 0
+        for i, length in enumerate(lengths):
+            if fill + length > capacity:
+                fill, number = 0, number + 1
+            fill += length
+            self.home[i] = number
+        self.free = capacity - np.bincount(self.home, self.size).astype(np.int64)
+
+    def used(self, bins: np.ndarray) -> int:
+        return int((self.free[bins] < self.capacity).sum())
+
+    def offers(self, pieces: np.ndarray) -> dict[int, list[int]]:
+        """One or two of ``pieces`` for every total length that they can make."""
+        alike: dict[int, list[int]] = {}
+        for i, length in zip(pieces.tolist(), self.size[pieces].tolist()):
+            alike.setdefault(length, []).append(i)
+        found = {length: own[:1] for length, own in alike.items()}
+        for (a, first), (b, second) in combinations(alike.items(), 2):
+            found.setdefault(a + b, [first[0], second[0]])
+        for length, own in alike.items():
+            if len(own) > 1:
+                found.setdefault(2 * length, own[:2])
+        return found
+
+    def exchange(self, donor: int, bins: np.ndarray, pieces: np.ndarray) -> bool:
+        """Fill one of ``bins`` from ``donor`` by the best exchange; False if none raises the squared fills."""
+        others = bins[(bins != donor) & (self.free[bins] > 0) & (self.free[bins] < self.capacity)]
+        pieces = pieces[self.free[self.home[pieces]] > 0]
+        own = self.home[pieces] == donor
+        offers, returned = self.offers(pieces[own]), pieces[~own]
+        if not len(others):
+            return False
+        totals = np.array(sorted(offers))
+        # A bin gives nothing back, or one of its pieces; it takes the largest offer that then fits.
+        target = np.concatenate([others, self.home[returned]])
+        back = np.concatenate([np.zeros(len(others), np.int64), self.size[returned]])
+        fits = np.searchsorted(totals, back + self.free[target], "right") - 1
+        gain = np.where(fits >= 0, totals[fits], 0) - back
+        raised = np.where(gain > 0, gain * (self.free[donor] - self.free[target] + gain), 0)
+        best = int(raised.argmax())
+        if raised[best] <= 0:
+            return False
+        self.home[offers[int(totals[fits[best]])]] = target[best]
+        if best >= len(others):
+            self.home[returned[best - len(others)]] = donor
+        self.free[target[best]] -= gain[best]
+        self.free[donor] += gain[best]
+        return True
+
+    def search(self, bins: np.ndarray) -> None:
+        """Exchange pieces among ``bins`` until as few as possible are used or no exchange is left."""
+        least = -(-int((self.capacity - self.free[bins]).sum()) // self.capacity)
+        changed = True
+        while changed:
+            changed = False
+            underfull = bins[(self.free[bins] > 0) & (self.free[bins] < self.capacity)]
+            pieces = np.flatnonzero(np.isin(self.home, underfull))
+            for donor in underfull[np.argsort(-self.free[underfull], kind="stable")]:
+                while 0 < self.free[donor] < self.capacity:
+                    if self.used(bins) <= least:
+                        return
+                    if not self.exchange(donor, underfull, pieces):
+                        break
+                    changed = True
 
     def local_search(self) -> None:
-        """Empty the emptiest bin by improving steps, until none is left or the bins cannot be fewer."""
-        least = -(-sum(self.lengths) // self.capacity)
-        used = len(self.pieces)
-        while used > least and self.by_free:
-            donor = self.by_free[-1][1]
-            while self.pieces[donor]:
-                if not self.improve(donor):
-                    return
-            used -= 1
+        """Search short stretches of bins, which is quick and fills most of them, then ever longer ones up to all."""
+        everything, stretch = np.arange(len(self.free)), STRETCH_BINS
+        while stretch < len(everything):
+            for start in range(0, len(everything), stretch):
+                self.search(everything[start:start + stretch])
+            stretch *= 8
+        self.search(everything)
+
 
+def pack(lengths: list[int], capacity: int = SEQUENCE_TOKENS) -> np.ndarray:
+    """The bin of each length; bins of ``capacity`` are as few as the local search finds.
 
-def pack(lengths: list[int], capacity: int = SEQUENCE_TOKENS) -> list[list[int]]:
-    """Positions in ``lengths``, grouped into as few bins of ``capacity`` as the search finds."""
-    bins = Bins(lengths, capacity)
-    bins.best_fit()
-    bins.local_search()
-    return [b for b in bins.pieces if b]
+    If more are left than the lengths add up to, the search also starts from the longest
+    and shortest pieces in turn, which suits few or long pieces, and the better result counts.
+    """
+    given = np.arange(len(lengths))
+    by_length = np.argsort(lengths, kind="stable")
+    in_turn = np.stack([by_length[::-1], by_length], 1).ravel()[:len(lengths)]
+    found = []
+    for order in (given, in_turn):
+        bins = Bins([lengths[i] for i in order], capacity)
+        bins.local_search()
+        home = np.empty(len(lengths), np.int64)
+        home[order] = bins.home
+        found.append((bins.used(np.arange(len(bins.free))), home))
+        if found[-1][0] * capacity < sum(lengths) + capacity:
+            break
+    return min(found, key=lambda f: f[0])[1]
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, block_pieces: int = BLOCK_PIECES) -> DataFrame:
@@ -210,13 +248,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, block_pieces
     dealt = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(blocks)))
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["length", "doc_id", "piece"], ignore_index=True)
-        sequence, offset = np.zeros(len(block), np.int64), np.zeros(len(block), np.int64)
-        lengths = block["length"].tolist()
-        for n, members in enumerate(pack(lengths, capacity)):
-            sequence[members] = n
-            offset[members] = np.cumsum([0, *(lengths[i] for i in members[:-1])])
-        return block.assign(sequence_id=block["block"] * (1 << 32) + sequence, offset=offset)
+        block = block.sort_values(["doc_id", "piece", "length"], ignore_index=True)
+        sequence = block["block"] * (1 << 32) + pack(block["length"].tolist(), capacity)
+        offset = block.groupby(sequence)["length"].cumsum() - block["length"]
+        return block.assign(sequence_id=sequence, offset=offset)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.schema)
     return dealt.groupBy("block").applyInPandas(run, f"{fields}, sequence_id bigint, offset bigint").drop("block")

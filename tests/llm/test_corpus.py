@@ -106,16 +106,24 @@ def test_packing_loses_nothing(documents, odd_documents, no_documents):
     assert packing.pack_documents(no_documents, WORDS).count() == 0
 
 
-def test_local_search_empties_bins():
-    # Best fit alone leaves 7+2 | 6+3 | 5+4 half used pairs; exchanges close the gaps.
-    draw = random.Random(1)
-    lengths = [draw.randint(20, 60) for _ in range(400)]
-    bins = packing.Bins(lengths, 100)
-    bins.best_fit()
-    before, squares = len(bins.pieces), sum((100 - f) ** 2 for f in bins.free)
+@pytest.mark.parametrize("count", [1, 2, 400, 3000])
+def test_local_search_empties_bins(count):
+    draw = random.Random(count)
+    lengths = [draw.choice([draw.randint(1, 400), draw.randint(1, 4096)]) for _ in range(count)]
+    bins = packing.Bins(lengths, 4096)
+    start, least = len(bins.free), -(-sum(lengths) // 4096)
     bins.local_search()
-    assert sum((100 - f) ** 2 for f in bins.free) >= squares and sum(map(bool, bins.pieces)) <= before
-    assert sorted(i for b in packing.pack(lengths, 100) for i in b) == list(range(400))
+    fills = defaultdict(int)
+    for length, home in zip(lengths, bins.home.tolist()):
+        fills[home] += length
+    assert max(fills.values()) <= 4096 and bins.free.tolist() == [4096 - fills.get(b, 0) for b in range(start)]
+    assert len(fills) <= least + count // 100
+    assert count < 400 or len(fills) < 0.95 * start  # the filling it starts from is far from that
+
+
+def test_equal_and_tiny_pieces_are_packed():
+    assert len(set(packing.pack([1] * 5000, 4096).tolist())) == 2
+    assert sorted(packing.pack([60, 60, 40, 40], 100).tolist()) in ([0, 0, 1, 1], [0, 0, 2, 2], [1, 1, 2, 2])
 
 
 @pytest.mark.parametrize("end", ["\n", "e"])
