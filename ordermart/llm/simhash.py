@@ -1,12 +1,15 @@
 """Near-duplicate documents by 64-bit SimHash and a byte-position inverted index.
 
 A fingerprint has eight positional bytes. Two fingerprints that differ in at most
-two bits share at least six of them. The index therefore has one posting list for
-every choice of six positions and their bytes: two fingerprints meet in a list
-exactly when they reach the six guaranteed matches, however many fingerprints
-there are. In a list only two bytes are free, so it holds at most 65,536 different
-fingerprints, and its members are verified by their bit distance. Linked members
-leave the list as a star, not as all their pairs.
+two bits share at least six of them, and so two whole pairs of neighbouring bytes. The
+index has a posting list for every two of the four byte pairs and their values. For
+each two members of a list their shared positional bytes are tallied; those that reach
+the guaranteed six are verified by their bit distance.
+
+A list with many members is divided by two more of its bytes into lists that leave
+only two bytes free. Such a list holds at most 65,536 different fingerprints, however
+many there are, and all its members reach the tally. Linked members leave a list as a
+star, not as all their pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.common import map_texts, reach_workers, read_table, settle
@@ -26,9 +29,9 @@ from ordermart.operators.components import connected_components
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
-#: Every choice of the two positions whose bytes may differ.
-FREE_POSITIONS = list(combinations(range(8), MAX_BITS))
-#: Up to this many members, a posting list is verified pair by pair.
+#: Bytes that two fingerprints share at least if they are within ``MAX_BITS``.
+SHARED_BYTES = 8 - MAX_BITS
+#: Up to this many members, a posting list is tallied pair by pair.
 SMALL_LIST = 64
 
 
@@ -59,10 +62,19 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return map_texts(docs, run, "bits bigint")
 
 
+def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs share enough positional bytes and, of these, are within ``MAX_BITS``."""
+    apart = a ^ b
+    tally = (apart[..., None].view(np.uint8) == 0).sum(axis=-1)
+    near = tally >= SHARED_BYTES
+    near[near] = np.bitwise_count(apart[near]) <= MAX_BITS
+    return near
+
+
 def _link_list(members: np.ndarray) -> np.ndarray:
     """For each different fingerprint of a posting list, the smallest one it is linked to within the list."""
     if len(members) <= SMALL_LIST:
-        near = np.bitwise_count(members[:, None] ^ members[None, :]) <= MAX_BITS
+        near = _near(members[:, None], members[None, :])
 
         def smallest_neighbour(label: np.ndarray) -> np.ndarray:
             return np.where(near, label, len(members)).min(axis=1)
@@ -93,7 +105,7 @@ def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         starts = np.flatnonzero(np.r_[True, lists[1:] != lists[:-1]])
         sizes = np.diff(np.r_[starts, len(lists)])
         two = starts[sizes == 2]
-        two = two[np.bitwise_count(bits[two] ^ bits[two + 1]) <= MAX_BITS]
+        two = two[_near(bits[two], bits[two + 1])]
         a, b = [bits[two]], [bits[two + 1]]
         for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
             members = bits[start:start + size]
@@ -114,22 +126,38 @@ def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield verify(*rest)
 
 
-def near_links(bits: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that connect all fingerprints of ``bits`` within two bits of each other."""
-
+def _bytes(value: Column, positions: tuple[int, ...]) -> Column:
+    """The bytes of ``value`` at ``positions``, closed up."""
+    closed = F.lit(0).cast("bigint")
+    for position in positions:
+        closed = F.shiftleft(closed, 8).bitwiseOR(F.shiftright(value, 8 * position).bitwiseAND(255))
+    return closed
+
+
+def postings(bits: DataFrame, small_list: int = SMALL_LIST) -> DataFrame:
+    """``(list, bits)``: the posting lists that each fingerprint is in, long ones divided."""
+    pairs = [(p, p + 1) for p in range(0, 8, 2)]
+    entries = []
+    for number, (a, b) in enumerate(combinations(pairs, 2)):
+        c, d = (p for p in pairs if p not in (a, b))
+        key = _bytes(F.col("bits"), a + b).bitwiseOR(F.lit(number << 32))
+        entries.append(F.struct(key.alias("list"), _bytes(F.col("bits"), c + d).alias("rest")))
+    lists = bits.select("bits", F.explode(F.array(*entries)).alias("entry")).select("bits", "entry.*")
+    long_lists = settle(lists.groupBy("list").count().where(F.col("count") > small_list).select("list"), "long-lists")
+    # Two of the four remaining bytes are shared as well; 6 x 6 numbers tell the choices apart, a high bit the divided lists.
+    divided = F.array(*(
+        F.lit(1 << 60).bitwiseOR(F.shiftleft(F.col("list") * 6 + number, 16)).bitwiseOR(_bytes(F.col("rest"), kept))
+        for number, kept in enumerate(combinations(range(4), 2))))
+    return (lists.join(long_lists, "list", "left_anti").select("list", "bits")
+            .union(lists.join(long_lists, "list", "left_semi").select(F.explode(divided).alias("list"), "bits")))
+
+
+def near_links(bits: DataFrame, small_list: int = SMALL_LIST) -> DataFrame:
+    """Links ``(a, b)`` that connect all different fingerprints of ``bits`` within two bits of each other."""
     reach_workers(bits.sparkSession)
-
-    def posting(number: int, free: tuple[int, ...]):
-        # Six bytes, closed up, and the number of the choice of positions above them.
-        value = F.lit(number)
-        for position in (p for p in range(8) if p not in free):
-            value = F.shiftleft(value.cast("bigint"), 8).bitwiseOR(F.shiftright("bits", 8 * position).bitwiseAND(255))
-        return value
-
-    lists = F.explode(F.array(*(posting(n, free) for n, free in enumerate(FREE_POSITIONS))))
     # The sign is taken off for sorting: members are compared as unsigned numbers.
     unsigned = F.col("bits").bitwiseXOR(F.lit(-(1 << 63)))
-    return (bits.select("bits", lists.alias("list"))
+    return (postings(bits, small_list)
             .repartition("list").sortWithinPartitions("list", unsigned).mapInPandas(_links, "a bigint, b bigint"))
 
 

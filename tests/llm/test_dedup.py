@@ -65,7 +65,8 @@ def test_posting_lists_lose_no_link(count):
     assert simhash._link_list(members).tolist() == [root(int(m)) for m in members]
 
 
-def test_links_connect_all_fingerprints_within_two_bits(spark):
+@pytest.mark.parametrize("small_list", [1, 3, 64])
+def test_links_connect_all_fingerprints_within_two_bits(spark, small_list):
     draw = random.Random(5)
     bits = {draw.getrandbits(64) for _ in range(60)}
     for start in list(bits)[:20]:  # chains of steps of one or two bits
@@ -74,7 +75,7 @@ def test_links_connect_all_fingerprints_within_two_bits(spark):
             bits.add(start)
     signed = {b - (1 << 64) if b >> 63 else b: b for b in bits}
     frame = spark.createDataFrame([(s,) for s in signed], "bits long")
-    roots = {r.node: r.root for r in components.connected_components(simhash.near_links(frame)).collect()}
+    roots = {r.node: r.root for r in components.connected_components(simhash.near_links(frame, small_list)).collect()}
     for a, b in combinations(signed, 2):
         if (signed[a] ^ signed[b]).bit_count() <= 2:
             assert roots[a] == roots[b]
