@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 import xxhash
 from llm_texts import data_dir, documents, no_documents, odd_documents
+from pyspark.sql import functions as F
 
 from ordermart.llm import exact_dedup, simhash
 from ordermart.operators import components
@@ -24,7 +25,11 @@ def plain_fingerprint(text):
     return sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) * 2 > len(hashes))
 
 
-def test_exact_copies_match_brute_force(spark, documents):
+@pytest.mark.parametrize("least_dealt", [3, 1000])
+@pytest.mark.parametrize("digest", [exact_dedup.digest, lambda content: F.length(content) % 2])
+def test_exact_copies_match_brute_force(spark, monkeypatch, documents, least_dealt, digest):
+    monkeypatch.setattr(exact_dedup, "LEAST_DEALT", least_dealt)  # some texts have more copies than that
+    monkeypatch.setattr(exact_dedup, "digest", digest)  # with the second one, different texts share digests
     draw = random.Random(3)
     texts = ["a  b", "a b", "a\tb", "a b ", "A b", None, "", " ", *("x" * 40 + str(i) for i in range(5))]
     rows = [(i, draw.choice(texts)) for i in draw.sample(range(1000), 120)]
