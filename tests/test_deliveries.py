@@ -119,3 +119,27 @@ def test_gated_transform_stops_below_a_failed_table(spark, tmp_root):
     failed = {r.table_name for r in quality.sources_results(jobs.models_from_raw(jobs.read_raw_batch(wh))).where("not success").collect()}
     assert failed and built["staging.stg_products"] == ("raw.products" not in failed)
     assert built["marts.fct_orders"] is False and built["marts.agg_daily_kpis"] is False
+
+
+def many_deliveries(spark, days=20):
+    """A delivery a day; those of every fifth day have a bad line, and the others one order more each day."""
+    return lines_of(spark, {f"orders/2026-05-{day:02}/a.csv": [GOOD.replace("10.50", "n/a")] if day % 5 == 1 else [GOOD] * day
+                            for day in range(1, days + 1)}).persist()
+
+
+def count_calls(monkeypatch, name):
+    calls, done = [], getattr(Warehouse, name)
+    monkeypatch.setattr(Warehouse, name, lambda self, *args, **kwargs: calls.append(1) or done(self, *args, **kwargs))
+    return calls
+
+
+def test_many_deliveries_load_in_few_steps(spark, tmp_root, monkeypatch):
+    published = count_calls(monkeypatch, "publish")
+    wh = Warehouse(spark, tmp_root)
+    rows = jobs.ingest(wh, many_deliveries(spark), "run", NOW).collect()
+    assert [r.orders_loaded for r in rows] == [0 if day % 5 == 1 else day for day in range(1, 21)]
+    assert len(published) <= 3
+    # Each loaded delivery is a version of its own, and each was checked as it left the tables.
+    assert [wh.read_version(v, "raw_orders").count() for v in wh.versions("raw", "raw_orders")[:3]] == [20, 19, 18]
+    sizes = [wh.read_validation("run", dt.date(2026, 5, day)).first().element_count for day in (1, 2, 6, 20)]
+    assert sizes == [0, 2, 5, 20]
