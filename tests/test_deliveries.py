@@ -153,3 +153,10 @@ def test_a_stopped_load_of_many_deliveries_goes_on_in_few_steps(spark, tmp_root,
     assert [r.orders_loaded for r in rows] == [0 if day % 5 == 1 else day for day in range(1, 21)]
     assert max(map(len, steps)) <= 2
     assert (wh.read_log("ingest_runs").count(), wh.read_validation("run").count()) == (20, 200)
+
+
+def test_the_night_transforms_what_the_last_of_many_deliveries_left(spark, tmp_root, monkeypatch):
+    published = count_calls(monkeypatch, "publish")
+    monkeypatch.setattr(jobs, "transform", lambda wh, as_of, now: jobs.read_raw_batch(wh).orders.count())
+    assert jobs.nightly(Warehouse(spark, tmp_root), many_deliveries(spark), "run", NOW) == 20
+    assert len(published) <= 3
