@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from llm_texts import documents, no_documents, odd_documents, sentence
 
@@ -61,6 +62,16 @@ def test_quality_ranks_clean_text_above_junk(spark, documents, odd_documents, no
     assert quality.score_documents(no_documents, ranking).count() == 0
 
 
+def test_quality_learns_from_every_labelled_document():
+    def batch(*rows):  # each document has its number as its only feature
+        features = [[float(number)] + [0.0] * (quality.FEATURES - 1) for number, _ in rows]
+        return pa.RecordBatch.from_pydict({"quality": [label for _, label in rows], "features": features})
+
+    good, bad = [(1000 * i, 1) for i in range(1, 9001)], [(i, 0) for i in range(1, 4)]
+    gaps = np.concatenate([gap[:, 0] for gap in quality.pairs(iter([batch(*good[:5000]), batch(*bad), batch(*good[5000:])]))])
+    assert set(np.ceil(gaps / 1000)) == set(range(1, 9001)) and set(-gaps % 1000) == {1, 2, 3}
+
+
 def test_language_codes_tell_languages_apart(documents, odd_documents, no_documents):
     tables = {"aa": "abcdefghij", "bb": "bcdklmnopa", "cc": "xyzabcuvwi"}
     names = list(tables)
