@@ -67,6 +67,33 @@ def test_only_the_newest_versions_stay(spark, tmp_root):
     assert wh.remove_old_versions(RAW_LAYER, RAW_TABLE_NAMES, keep=2) == 0
 
 
+def test_many_deliveries_merge_in_few_steps(spark, tmp_root, monkeypatch):
+    """Twenty nights of made-up orders: one changes every night, one comes every night, and one comes once."""
+    files = {f"orders/2026-05-{day:02}/a.csv": [
+        GOOD.replace("10.50", f"{day}.00"), GOOD.replace("ORD-000001", f"ORD-1{day:05}"), *([GOOD.replace("ORD-000001", "ORD-2")] if day == 7 else [])]
+        for day in range(1, 21)}
+    written, done = [], Warehouse.write_parts
+    monkeypatch.setattr(Warehouse, "write_parts", lambda self, *args, **kwargs: written.append(1) or done(self, *args, **kwargs))
+    wh = warehouse(spark, tmp_root)
+    rows = jobs.merge_ingest(wh, lines_of(spark, files), NOW).collect()
+    assert len(written) == 1
+    assert [(r.new_ids, r.replaced_ids, r.table_rows) for r in rows] == [
+        (2 if day == 1 else 2 if day == 7 else 1, int(day > 1), day + 1 + (day >= 7)) for day in range(1, 21)]
+
+    def amounts(place):
+        orders = wh.read_version(wh.versions(RAW_LAYER, "raw_orders")[place], "raw_orders")
+        return {r.order_id: r.amount for r in orders.collect()}
+
+    for day in (20, 19, 7, 6, 1):  # every delivery left a version that can be read
+        found = amounts(20 - day)
+        assert len(found) == day + 1 + (day >= 7) and found["ORD-000001"] == day and ("ORD-2" in found) == (day >= 7)
+    wh.remove_old_versions(RAW_LAYER, RAW_TABLE_NAMES, keep=2)
+    assert (amounts(0)["ORD-000001"], amounts(1)["ORD-000001"], len(amounts(1))) == (20, 19, 21)
+    folder = wh.versions(RAW_LAYER, "raw_orders")[0]["tables"]["raw_orders"]
+    assert [name for name in os.listdir(folder) if name.startswith("part=until-")] and not [
+        name for name in os.listdir(folder) if "part=until-" in name and not name.endswith("-000019")]
+
+
 def test_attached_tables_are_never_deleted(spark, tmp_root):
     source = f"{tmp_root}/given"
     spark.range(3).write.parquet(source)
