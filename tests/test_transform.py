@@ -84,3 +84,12 @@ def test_raw_tables_are_read_from_one_delivery(spark, tmp_root, monkeypatch):
     monkeypatch.setattr(Warehouse, "read_version", read_after_a_publication)
     assert [df.count() for df in vars(jobs.read_raw_batch(wh)).values()] == [0, 0, 0]
     assert all(df.count() for df in vars(jobs.read_raw_batch(wh)).values())
+
+
+def reads_raw_orders(result):
+    return any("raw_orders" in path for path in result.inputFiles())
+
+
+def test_mart_checks_read_the_marts_from_storage(spark):
+    """The joins behind the fact run once, not again for every check."""
+    assert not reads_raw_orders(quality.suite_marts(spark, data_dir("sf0.001")))
