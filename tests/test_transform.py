@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, spark_rows
 from ordermart.operators import suites
-from ordermart.plans import jobs, models, quality
+from ordermart.plans import jobs, models, quality, reports
 from ordermart.plans.models import Models
 from ordermart.session import run_together
 from ordermart.sources.warehouse import MART_LAYER, RAW_LAYER, Warehouse
@@ -93,3 +93,7 @@ def reads_raw_orders(result):
 def test_mart_checks_read_the_marts_from_storage(spark):
     """The joins behind the fact run once, not again for every check."""
     assert not reads_raw_orders(quality.suite_marts(spark, data_dir("sf0.001")))
+
+
+def test_dashboard_panels_read_the_marts_from_storage(spark):
+    assert not reads_raw_orders(reports.dashboard_refresh(spark, data_dir("sf0.001")))
