@@ -154,6 +154,14 @@ def test_lookups_without_a_warehouse(spark, lookup, condition):
     assert_same_rows(spark_rows(lookup(spark, src)), expected)
 
 
+def test_the_wide_customer_columns_are_joined_last(spark):
+    plan = models.build_models(spark, data_dir("sf0.001")).fct_orders._jdf.queryExecution().optimizedPlan()
+    while "Join" not in plan.nodeName():
+        plan = plan.children().apply(0)
+    earlier, last = (plan.children().apply(i).output().mkString() for i in (0, 1))
+    assert "customer_name" in last and "customer_name" not in earlier and "product_name" in earlier
+
+
 def test_fact_layout_keeps_odd_rows(spark):
     src = data_dir("odd")
     assert_same_rows(spark_rows(storage.fact_lookup(spark, src)), spark_rows(models.fct_orders(spark, src)))
