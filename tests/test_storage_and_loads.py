@@ -12,7 +12,7 @@ from conftest import assert_same_rows, data_dir, spark_rows
 from ordermart import schemas
 from ordermart.plans import jobs, models, storage, synthetic
 from ordermart.sources import csv_files, csv_lines, generate
-from ordermart.sources.warehouse import MART_LAYER, RAW_LAYER, Warehouse
+from ordermart.sources.warehouse import MART_LAYER, RAW_LAYER, Warehouse, write_fact
 
 
 def lines_df(spark, rows):
@@ -154,6 +154,16 @@ def test_lookups_without_a_warehouse(spark, lookup, condition):
     assert_same_rows(spark_rows(lookup(spark, src)), expected)
 
 
+def test_the_joined_fact_is_not_moved_again_to_be_stored(spark, tmp_root):
+    plans, m = [], models.build_models(spark, data_dir("sf0.001"))
+
+    def watch(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows
+    write_fact(m.fct_orders, f"{tmp_root}/fact", m.stg_orders, watch)
+    assert len(plans) == 1 and "Join" in plans[0] and "Repartition" not in plans[0] and "Rebalance" not in plans[0]
+
+
 def test_the_wide_customer_columns_are_joined_last(spark):
     plan = models.build_models(spark, data_dir("sf0.001")).fct_orders._jdf.queryExecution().optimizedPlan()
     while "Join" not in plan.nodeName():
